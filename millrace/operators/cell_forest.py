@@ -1,0 +1,136 @@
+"""A random forest for few features and many rows, fitted on counts instead of rows.
+
+Spark's trees only see which bin each feature falls in, so rows in the same cell of the grid of bins
+are the same to them. With three features there are at most 32 * 32 * 32 cells, however many rows there
+are. One aggregation therefore replaces the pass over all rows that each level of the trees would
+take. A cell enters with its weight and its share of positives, which gives every split the same
+decrease in impurity as its rows would; the bags draw whole cells.
+
+Spark does not tell which rows a tree has seen. To still measure accuracy out of bag, the rows are
+dealt into folds, and each equal part of the trees, a grove, leaves one fold out of its bags.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.draws import draw
+from millrace.operators.binning import quantile_bins
+from millrace.operators.forest import Forest, ForestShape, fit_forest
+from millrace.operators.splits import TRAIN, on_side
+from millrace.session import run_together
+from millrace.sources.scratch import materialize
+
+GROVES = 4
+_MOST_CELLS = 2**20
+
+
+@dataclass(frozen=True)
+class Cells:
+    """The grid, and `counts` of `positives` and `negatives` by cell, `side` and, on the train side, `fold`."""
+
+    features: Sequence[str]
+    grid: Bucketizer
+    counts: DataFrame
+
+    @property
+    def columns(self) -> list[str]:
+        return self.grid.getOutputCols()
+
+
+def count_cells(rows: DataFrame, features: Sequence[str], label: str, identity: str, bins: int, seed: int) -> Cells:
+    """Cut a grid from the train side of split rows with finite features, and count all rows on it.
+
+    The bins narrow towards both ends of a feature, where the rows of a rare class tend to lie.
+    """
+    if bins ** len(features) > _MOST_CELLS:
+        raise ValueError(f"{len(features)} features of {bins} bins make too many cells; fit on the rows instead")
+    fractions = [math.sin(math.pi / 2 * cut / bins) ** 2 for cut in range(1, bins)]
+    grid = quantile_bins(on_side(rows, TRAIN), {name: f"{name}_bin" for name in features}, fractions)
+    fold = F.when(F.col("side") == TRAIN, F.pmod(draw(seed, "fold", identity), F.lit(GROVES)).cast("int"))
+    counts = (
+        _place(grid, rows)
+        .groupBy(*grid.getOutputCols(), "side", fold.alias("fold"))
+        .agg(F.expr(f"count_if(`{label}` = 1) AS positives"), F.expr(f"count_if(`{label}` = 0) AS negatives"))
+    )
+    return Cells(features, grid, materialize(counts))
+
+
+def _place(grid: Bucketizer, rows: DataFrame) -> DataFrame:
+    """Add the bin columns. Adding 0 turns -0.0 into 0.0, which the bucketizer would tell apart."""
+    return grid.transform(rows.withColumns({name: F.expr(f"`{name}` + 0D") for name in grid.getInputCols()}))
+
+
+@dataclass(frozen=True)
+class CellForest:
+    """The groves of one forest; the grove at position n has never seen fold n."""
+
+    cells: Cells
+    groves: Sequence[Forest]
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the decrease in Gini impurity; all 0 if no tree splits."""
+        sums = [sum(shares) for shares in zip(*(grove.importances().values() for grove in self.groves))]
+        return {name: part / (sum(sums) or 1.0) for name, part in zip(self.cells.features, sums)}
+
+    def outcomes(self) -> DataFrame:
+        """The cell counts with the forest's `score` and, on the train side, the `out_of_bag_score`."""
+        voted = self.cells.counts.join(F.broadcast(self._votes()), self.cells.columns)
+        return materialize(
+            voted.selectExpr("side", "positives", "negatives", "probability AS score", "votes[fold] AS out_of_bag_score")
+        )
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the `probability` to the rows that the cells were counted from, by looking up their cell."""
+        lookup = F.broadcast(materialize(self._votes().drop("votes")))
+        return _place(self.cells.grid, rows).join(lookup, self.cells.columns).drop(*self.cells.columns)
+
+    def _votes(self) -> DataFrame:
+        """One row per occupied cell, so at most `_MOST_CELLS`: each grove's vote, and their mean."""
+        voted = self.cells.counts.select(*self.cells.columns).distinct()
+        votes = [f"vote_{number}" for number in range(len(self.groves))]
+        for vote, grove in zip(votes, self.groves):
+            voted = grove.score(voted, vote)
+        return voted.selectExpr(
+            *self.cells.columns,
+            f"array({', '.join(votes)}) AS votes",
+            f"({' + '.join(votes)}) / {len(votes)} AS probability",
+        )
+
+
+def fit_cell_forest(
+    cells: Cells, shape: ForestShape, seed: int, class_weights: Mapping[int, float] | None = None
+) -> CellForest:
+    """Fit a forest of the given shape on the train side of the cells, its groves side by side."""
+    if shape.trees % GROVES:
+        raise ValueError(f"the number of trees must be a multiple of {GROVES}")
+    weights = class_weights or {0: 1.0, 1: 1.0}
+    train = on_side(cells.counts, TRAIN)
+    fold_cells = dict(train.groupBy("fold").count().collect())
+
+    def fit_grove(fold: int) -> Forest:
+        # A handful of rows may all have been dealt into one fold, which then cannot be spared.
+        bag = train if set(fold_cells) == {fold} else train.where(f"fold <> {fold}")
+        examples = bag.groupBy(*cells.columns).agg(
+            F.expr(f"sum({weights[1]!r}D * positives) AS positive_weight"),
+            F.expr(f"sum({weights[1]!r}D * positives + {weights[0]!r}D * negatives) AS weight"),
+        )
+        return fit_forest(
+            examples.selectExpr("*", "positive_weight / weight AS positive_share"),
+            cells.columns,
+            "positive_share",
+            replace(shape, trees=shape.trees // GROVES),
+            seed=seed + fold,
+            identity=cells.columns,
+            row_count=max(fold_cells.values()),
+            weight=F.col("weight"),
+        )
+
+    return CellForest(cells, run_together(train.sparkSession, *(partial(fit_grove, fold) for fold in range(GROVES))))

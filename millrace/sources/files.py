@@ -74,6 +74,7 @@ class SharedPath:
     def remove(self) -> None:
         """Delete the path. Only for what the caller has created itself in this run."""
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
 
     def create_until_exit(self) -> None:
         """Create a new folder that goes away with the Spark application."""

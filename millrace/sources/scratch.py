@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import JobError
 from millrace.sources.files import SharedPath
 
+_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,10 +28,24 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the Spark application."""
-    folder = f"{_shared_root(spark).rstrip('/')}/millrace-{purpose}-{uuid.uuid4().hex}"
-    SharedPath(spark, folder).create_until_exit()
-    return folder
+    """A new, empty shared folder that lasts until the end of the `scratch_scope`, or else of the application."""
+    folder = SharedPath(spark, f"{_shared_root(spark).rstrip('/')}/millrace-{purpose}-{uuid.uuid4().hex}")
+    folder.create_until_exit()
+    _made_in_scope.get([]).append(folder)
+    return str(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, so that a stream piles up none."""
+    made: list[SharedPath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,16 @@
 
 import pytest
 
+from millrace.plans.compressor import queries as compressor
+from millrace.plans.compressor import sql as compressor_sql
+from millrace.plans.credit import queries as credit
+from millrace.plans.credit import sql as credit_sql
 from millrace.plans.governance import queries as governance
 from millrace.plans.governance import sql as governance_sql
+from millrace.plans.predictions import queries as predictions
+from millrace.plans.predictions import sql as predictions_sql
+from millrace.plans.records import queries as records
+from millrace.plans.records import sql as records_sql
 from millrace.plans.retail import queries as retail
 from millrace.plans.retail import sql as retail_sql
 from millrace.plans.sales import queries as sales
@@ -46,6 +54,27 @@ SQL = {
     sales.sales_forecast_backtest: sales_sql.BACKTEST,
     governance.unique_key_check: governance_sql.KEY_SUMMARY,
     governance.warehouses_rebuild: governance_sql.STAR_SUMMARY,
+    records.records_null_filter: records_sql.COMPLETE_RECORDS,
+    records.record_validation_job: records_sql.VALIDATED_RECORDS,
+    predictions.model_confusion_matrix: predictions_sql.CONFUSION_MATRIX,
+    predictions.model_binary_metrics: predictions_sql.BINARY_METRICS,
+    predictions.model_classification_report: predictions_sql.CLASSIFICATION_REPORT,
+    predictions.model_roc_auc: predictions_sql.ROC_AREA,
+    predictions.model_cost_curve: predictions_sql.COST_CURVE,
+    predictions.model_best_threshold: predictions_sql.BEST_THRESHOLD,
+    predictions.model_threshold_labels: predictions_sql.DECISIONS,
+    predictions.model_variant_comparison: predictions_sql.VARIANT_COMPARISON,
+    predictions.model_monthly_monitor: predictions_sql.MONTHLY_MONITOR,
+    predictions.model_threshold_review: predictions_sql.THRESHOLD_REVIEW,
+    predictions.model_promotion_gate: predictions_sql.VERDICTS,
+    credit.credit_class_balance: credit_sql.CLASS_BALANCE,
+    credit.credit_logistic_score: credit_sql.LOGISTIC_SCORE,
+    credit.credit_formula_evaluation: credit_sql.FORMULA_EVALUATION,
+    compressor.compressor_daily_routing: compressor_sql.DAILY_ROUTING,
+    compressor.compressor_latest_readings: compressor_sql.LATEST_READINGS,
+    compressor.compressor_sensor_drift: compressor_sql.SENSOR_DRIFT,
+    compressor.compressor_rolling_features: compressor_sql.ROLLING_FEATURES,
+    compressor.compressor_point_features: compressor_sql.POINT_FEATURES,
 }
 
 WITH_JOINS = [
@@ -54,6 +83,7 @@ WITH_JOINS = [
     shipping.shipments_repeat_conflicts,
     retail.retail_revenue_share,
     retail.retail_orphan_audit,
+    predictions.model_threshold_labels,
 ]
 
 
