@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.joins import with_repeat_totals
 from millrace.plans.shipping.cleaning import unique_shipments, with_customer
 
-_IS_LOST = "(no_customer OR no_date OR no_status)"
+IS_LOST = "(no_customer OR no_date OR no_status)"
 
 _COMPARED_FIELDS = {
     "other_customer": "cliente_id",
@@ -33,7 +33,7 @@ def orphans(shipments: DataFrame, crm: DataFrame) -> DataFrame:
     """The cleaned shipments that never reach the fact, with the reasons and the freight at stake."""
     return (
         with_faults(shipments, crm)
-        .where(_IS_LOST)
+        .where(IS_LOST)
         .select("linha", "id_transacao", "cliente_id", "no_customer", "no_date", "no_status", "valor_frete_brl")
     )
 
@@ -44,8 +44,8 @@ def row_balance(raw: DataFrame, crm: DataFrame) -> DataFrame:
         "count(*) AS kept",
         "count_if(valor_frete_usd IS NULL) AS freight_filled",
         *(f"count_if({fault}) AS {fault}" for fault in ("no_customer", "no_date", "no_status")),
-        f"count_if({_IS_LOST}) AS lost",
-        f"count_if(NOT {_IS_LOST}) AS loaded",
+        f"count_if({IS_LOST}) AS lost",
+        f"count_if(NOT {IS_LOST}) AS loaded",
     )
     shipments_read = raw.selectExpr("count(*)").scalar()
     return counts.select(

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.errors import explained
 from millrace.plans.shipping.cleaning import standardize_shipments
+from millrace.sources.csv_files import read_csv
 from millrace.sources.incremental import IncrementalTable
+from millrace.sources.schemas import TABLES
 
 _SCHEMA = {
     "linha": "bigint",
@@ -43,3 +46,9 @@ def merge_delivery(table: IncrementalTable, delivery: int, raw: DataFrame) -> No
     """Upsert the raw lines of one delivery. Deliveries may come in any order, and a replay changes nothing."""
     lines = standardize_shipments(raw).selectExpr("*", "lote AS first_lote", "1L AS times_seen")
     table.add(delivery, _one_row_per_shipment(lines))
+
+
+def run_delivery_merge(spark: SparkSession, source: str, table: str, delivery: int) -> None:
+    """Merge the CSV files of one numbered delivery into the stored shipment table."""
+    with explained(f"cannot merge delivery {delivery} from {source}"):
+        merge_delivery(shipment_table(spark, table), delivery, read_csv(spark, source, TABLES["envios_brutos"]))
