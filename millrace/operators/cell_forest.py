@@ -84,7 +84,7 @@ class CellForest:
         """The cell counts with the forest's `score` and, on the train side, the `out_of_bag_score`."""
         voted = self.cells.counts.join(F.broadcast(self._votes()), self.cells.columns)
         return materialize(
-            voted.selectExpr("side", "positives", "negatives", "probability AS score", "votes[fold] AS out_of_bag_score")
+            voted.selectExpr("side", "positives", "negatives", "probability AS score", "get(votes, fold) AS out_of_bag_score")
         )
 
     def score(self, rows: DataFrame) -> DataFrame:

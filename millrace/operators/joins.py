@@ -1,17 +1,29 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Many-to-one joins that stay balanced when one key holds a large share of the rows.
+
+A side whose files are small enough is broadcast. Otherwise the rows of each hot key are salted over as
+many tasks as their share calls for, and only the matching rows of the other side are copied.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import shuffle_width
 from millrace.sources.files import SharedPath
+from millrace.sources.scratch import materialize
 
 # Any key beyond the most frequent thousand holds under a thousandth of the rows.
 _MOST_HOT_KEYS = 1_000
+# Salts are hashed onto tasks, so it takes many small pieces per task to load them evenly.
+_PIECES_PER_TASK = 32
+
+# The hashes of the most frequent keys, null included, with the share of all rows that each holds.
+_KeyShares = dict[int, float]
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,14 +35,31 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 
-def _hot_keys(rows: DataFrame, key: str, tasks: int) -> list:
-    """The keys that alone would fill over half a task, from one pass of a frequent-items sketch."""
-    total, frequent = rows.selectExpr("count(*)", f"approx_top_k(`{key}`, {_MOST_HOT_KEYS})").first()
-    return [item for item, count in frequent if item is not None and 2 * count * tasks > total]
+def _salts_sql(key: str, shares: _KeyShares, tasks: int) -> str:
+    """SQL for the number of salts of a row's key, which is 1 unless the key is hot."""
+    salts = {hashed: math.ceil(share * tasks * _PIECES_PER_TASK) for hashed, share in shares.items()}
+    hot = {f"{hashed}L": count for hashed, count in salts.items() if count > 1}
+    if not hot:
+        return "1"
+    entries = ", ".join(f"{hashed}, {count}" for hashed, count in hot.items())
+    return f"if(xxhash64(`{key}`) IN ({', '.join(hot)}), map({entries})[xxhash64(`{key}`)], 1)"
 
 
-def _salt(spread_by: str, tasks: int) -> Column:
-    return F.expr(f"int(pmod(xxhash64(`{spread_by}`), {tasks}))")
+def _balanced_join(
+    many: DataFrame, one: DataFrame, key: str, equals: str, spread_by: str, how: str, shares: Callable[[], _KeyShares]
+) -> DataFrame:
+    if many.schema[key].dataType != one.schema[key].dataType:
+        raise TypeError(f"{key} must have the same type on both sides")
+    condition = f"`{key}` {equals} _other_key"
+    if fits_broadcast(one):
+        one = F.broadcast(one)
+    else:
+        salts = _salts_sql(key, shares(), shuffle_width(many.sparkSession))
+        many = many.selectExpr("*", f"int(pmod(xxhash64(`{spread_by}`), {salts})) AS _salt")
+        one = one.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _other_salt")
+        condition += " AND _salt = _other_salt"
+    joined = many.join(one.withColumnRenamed(key, "_other_key"), F.expr(condition), how)
+    return joined.drop("_other_key", "_salt", "_other_salt")
 
 
 def join_dimension(
@@ -44,39 +73,31 @@ def join_dimension(
 ) -> DataFrame:
     """Attach to each fact the one dimension row with its `key`; `how` is 'inner' or 'left'.
 
-    A dimension whose files are small enough is broadcast, so it must not hold more than its files
-    do. Otherwise facts with a hot or null key are salted over all tasks by their id `spread_by`, and
-    only the hot dimension rows are copied to meet them. Finding the hot keys takes a pass over one
-    column; `keys_from` names a table to take it from when `facts` is costly to compute.
+    `spread_by` is the id of a fact. The dimension is judged by the size of its files, so it must not
+    hold more than they do. Finding the hot keys takes one pass of a sketch over the key column;
+    `keys_from` names a table to take that from when `facts` is costly to compute.
     """
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-    tasks = shuffle_width(facts.sparkSession)
-    is_hot = F.col(key).isin(_hot_keys(facts if keys_from is None else keys_from, key, tasks))
-    fact_salt = F.when(is_hot | F.col(key).isNull(), _salt(spread_by, tasks)).otherwise(0)
-    dimension_salts = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", fact_salt)
-        .join(dimension.withColumn("_salt", F.explode(dimension_salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
-
-
-def with_repeat_totals(
-    rows: DataFrame, key: str, *totals: Column, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Give each row whose `key` repeats the size of its group, `group_rows`, and the group's `totals`.
+
+    def shares() -> _KeyShares:
+        keys = facts if keys_from is None else keys_from
+        total, frequent = keys.selectExpr("count(*)", f"approx_top_k(xxhash64(`{key}`), {_MOST_HOT_KEYS})").first()
+        return {hashed: count / total for hashed, count in frequent}
+
+    return _balanced_join(facts, dimension, key, "=", spread_by, how, shares)
+
+
+def with_repeat_totals(rows: DataFrame, key: str, *totals: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Give each row whose `key` repeats the size of its group, `group_rows`, and the SQL aggregates `totals`.
 
     Null keys form one group. With how='left', rows that stand alone stay too, with null totals.
-    A window would pull each group into one task. Here the groups are pre-aggregated, and each
-    result is sent only to the salts that its rows, spread by their id `spread_by`, fall on.
+    A window would do the same, but would pull each group into one task.
     """
-    salted = rows.withColumn("_salt", _salt(spread_by, shuffle_width(rows.sparkSession)))
-    repeated = (
-        salted.groupBy(F.col(key).alias("_group"))
-        .agg(F.count("*").alias("group_rows"), *totals, F.collect_set("_salt").alias("_group_salt"))
-        .where("group_rows > 1")
-        .withColumn("_group_salt", F.explode("_group_salt"))
-    )
-    same_group = F.expr(f"`{key}` <=> _group AND _salt = _group_salt")
-    return salted.join(repeated, same_group, how).drop("_salt", "_group", "_group_salt")
+    aggregates = map(F.expr, ["count(*) AS group_rows", *totals])
+    repeated = materialize(rows.groupBy(key).agg(*aggregates).where("group_rows > 1"))
+
+    def shares() -> _KeyShares:
+        largest = repeated.orderBy(F.desc("group_rows")).select(F.xxhash64(key), "group_rows").take(_MOST_HOT_KEYS)
+        total = rows.count()
+        return {hashed: count / total for hashed, count in largest}
+
+    return _balanced_join(rows, repeated, key, "<=>", spread_by, how, shares)

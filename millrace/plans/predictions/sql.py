@@ -16,7 +16,11 @@ def _or_zero(part: str, whole: str) -> str:
 MEASURES = f"""{_or_zero("tp + tn", "tp + fp + fn + tn")} AS accuracy, {_or_zero("tp", "tp + fp")} AS "precision",
     {_or_zero("tp", "tp + fn")} AS recall, {_or_zero("2 * tp", "2 * tp + fp + fn")} AS f1"""
 
-_USABLE = "usable AS (SELECT * FROM predicoes WHERE rotulo IN (0, 1) AND probabilidade BETWEEN 0 AND 1)"
+# DuckDB skips a range test that Parquet's statistics seem to prove, and those leave NaN out.
+_HAS_SCORE = "isfinite(probabilidade) AND probabilidade BETWEEN 0 AND 1"
+_USABLE = f"usable AS (SELECT * FROM predicoes WHERE rotulo IN (0, 1) AND {_HAS_SCORE})"
+
+LOG_WITH_OUTCOME = f"(SELECT *, CASE WHEN rotulo IN (0, 1) AND {_HAS_SCORE} THEN rotulo END AS outcome FROM predicoes)"
 
 
 def _curve(keys: str) -> str:
@@ -83,7 +87,7 @@ BEST_THRESHOLD = f"WITH {_USABLE}, {_curve('modelo_id')} SELECT *, default_cost
 DECISIONS = f"""WITH {_USABLE}, {_curve("modelo_id")}
 SELECT predicao_id, modelo_id, (p > 0.5)::INT AS label_argmax, (p >= 0.5)::INT AS label_default,
        (p >= 0.2::DOUBLE)::INT AS label_low, (p >= best_threshold)::INT AS label_best
-FROM (SELECT *, CASE WHEN probabilidade BETWEEN 0 AND 1 THEN probabilidade END AS p FROM predicoes)
+FROM (SELECT *, CASE WHEN {_HAS_SCORE} THEN probabilidade END AS p FROM predicoes)
 LEFT JOIN best USING (modelo_id)"""
 
 VARIANT_COMPARISON = f"""WITH {_USABLE},
@@ -108,10 +112,10 @@ SELECT modelo_id, half_start, best_step, best_cost, default_cost, step AS carrie
 FROM (SELECT *, lag(best_step, 1, 50) OVER (PARTITION BY modelo_id ORDER BY half_start) AS step FROM best)
 JOIN curve USING (modelo_id, half_start, step)"""
 
-VERDICTS = """
+VERDICTS = f"""
 SELECT modelo_id, count(*) AS logged, count(outcome) AS usable,
        count(*) FILTER ((probabilidade >= 0.5)::INT = outcome) AS correct,
        100 * correct / nullif(usable, 0) AS accuracy_pct, 100 * (0.5 + abs(avg(outcome) - 0.5)) AS baseline_pct,
        if(usable > 0 AND 4 * correct >= 3 * usable, 'APROVADO', 'REPROVADO') AS verdict
-FROM (SELECT *, CASE WHEN rotulo IN (0, 1) AND probabilidade BETWEEN 0 AND 1 THEN rotulo END AS outcome FROM predicoes)
+FROM {LOG_WITH_OUTCOME}
 GROUP BY modelo_id"""

@@ -59,7 +59,7 @@ def row_balance(raw: DataFrame, crm: DataFrame) -> DataFrame:
 
 def repeat_conflicts(lines: DataFrame) -> DataFrame:
     """For each repeated id among standardized, dated lines: how many discarded lines disagree with the kept one."""
-    kept = F.expr(f"min_by(struct({', '.join(_COMPARED_FIELDS.values())}), linha) AS kept")
+    kept = f"min_by(struct({', '.join(_COMPARED_FIELDS.values())}), linha) AS kept"
     differs = {count: f"NOT ({field} <=> kept.{field})" for count, field in _COMPARED_FIELDS.items()}
     return (
         with_repeat_totals(lines, "id_transacao", kept, spread_by="linha")

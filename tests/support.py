@@ -2,18 +2,33 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.tables import small_table
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+
+def frame(spark: SparkSession, rows: Sequence[Sequence], **schema: str) -> DataFrame:
+    """A DataFrame from tuples, with its columns given as name="type"."""
+    return small_table(spark, rows, schema)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last."""
-    rows = (frame.select(*columns) if columns else frame).collect()
+    rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
 
 
