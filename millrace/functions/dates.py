@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY_FIRST = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_DAY_FIRST = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _YEAR_FIRST = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def parse_date(text: Column) -> Column:
     """Read day/month/year or year-month-day, padded or not. Any other text gives null."""
-    year_first = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1")
-    return F.regexp_substr(year_first, F.lit(_YEAR_FIRST)).try_cast("date")
+    year, month, day = (F.substring_index(F.substring_index(text, "/", field), "/", -1) for field in (3, 2, 1))
+    reordered = F.concat_ws("-", year, month, day)
+    return F.when(text.rlike(_YEAR_FIRST), text).when(text.rlike(_DAY_FIRST), reordered).try_cast("date")
 
 
 def date_key(name: str) -> Column:
@@ -42,5 +43,4 @@ def months_apart(earlier: str, later: str) -> Column:
 
 def epoch_micros(name: str) -> Column:
     """Microseconds from 1970 to a time without zone, with no clock changes in between."""
-    seconds = f"CAST(`{name}` - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS decimal(18,6))"
-    return F.expr(f"bigint({seconds} * 1000000)")
+    return F.expr(f"(`{name}` - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL '0.000001' SECOND")

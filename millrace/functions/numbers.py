@@ -28,8 +28,11 @@ def finite(name: str) -> Column:
 
 
 def all_finite(names: Iterable[str]) -> Column:
-    """A filter for rows that hold a real number in every one of the columns."""
-    return F.expr(" AND ".join(map(is_finite_sql, names)))
+    """A filter for rows that hold a real number in every one of the columns.
+
+    Only a real number times 0 is 0. One sum generates far less code than a comparison per column.
+    """
+    return F.expr(f"{' + '.join(f'`{name}` * 0D' for name in names)} <=> 0D")
 
 
 def count_missing(names: Iterable[str]) -> Column:

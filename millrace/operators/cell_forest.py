@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.draws import draw
 from millrace.operators.binning import quantile_bins
-from millrace.operators.forest import Forest, ForestShape, fit_forest
+from millrace.operators.forest import Forest, ForestShape, column_features, fit_forest
 from millrace.operators.splits import TRAIN, on_side
 from millrace.session import run_together
 from millrace.sources.scratch import materialize
@@ -97,7 +97,7 @@ class CellForest:
         voted = self.cells.counts.select(*self.cells.columns).distinct()
         votes = [f"vote_{number}" for number in range(len(self.groves))]
         for vote, grove in zip(votes, self.groves):
-            voted = grove.score(voted, vote)
+            voted = grove.score(voted, column_features(self.cells.columns), vote)
         return voted.selectExpr(
             *self.cells.columns,
             f"array({', '.join(votes)}) AS votes",
@@ -124,7 +124,7 @@ def fit_cell_forest(
         )
         return fit_forest(
             examples.selectExpr("*", "positive_weight / weight AS positive_share"),
-            cells.columns,
+            column_features(cells.columns),
             "positive_share",
             replace(shape, trees=shape.trees // GROVES),
             seed=seed + fold,

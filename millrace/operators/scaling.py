@@ -23,11 +23,13 @@ class Scaler:
 
         Spark ML's own scaler divides by the sample deviation, and works on vectors instead of columns.
         """
-        pairs = (
-            f"if(min({name}) = max({name}), array(min({name}), 1D), array(avg({name}), stddev_pop({name})))"
-            for name in features
+        figures = (
+            train.select(F.posexplode(F.array(*features)).alias("slot", "x"))
+            .groupBy("slot")
+            .agg(F.expr("if(min(x) = max(x), array(min(x), 1D), array(avg(x), stddev_pop(x)))"))
         )
-        return cls(dict(zip(features, train.selectExpr(*pairs).first())))
+        by_slot = dict(figures.collect())
+        return cls({name: by_slot.get(slot, [None, None]) for slot, name in enumerate(features)})
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by (value - mean) / divisor."""

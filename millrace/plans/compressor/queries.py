@@ -6,41 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.compressor import features, models, reports
 from millrace.plans.compressor.holdout import compare_on_later_week
-from millrace.plans.compressor.readings import is_running, read_readings
+from millrace.plans.compressor.readings import each_once, is_running, pack_inputs, read_readings
+from millrace.plans.compressor.stability import sensor_stability
 from millrace.sources.model_store import ModelStore
-from millrace.sources.scratch import materialize, scratch_folder
+from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import read_table, table_path
 
 _TABLE = "leituras_compressor"
 
 
+def _delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, _TABLE)
+
+
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_readings(spark, table_path(data_dir, _TABLE))
 
 
 def compressor_daily_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per compressor and day, which model the readings go to, and how many are incomplete or late."""
-    return reports.daily_routing(read_table(spark, data_dir, _TABLE))
+    return reports.daily_routing(_delivered(spark, data_dir))
 
 
 def compressor_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest readings of every compressor."""
-    return reports.latest_readings(_readings(spark, data_dir))
+    return reports.latest_readings(_delivered(spark, data_dir))
 
 
 def compressor_sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sensor's daily mean has moved from the readings that the models learn from."""
-    return reports.sensor_drift(_readings(spark, data_dir))
+    return reports.sensor_drift(_delivered(spark, data_dir))
+
+
+def compressor_sensor_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor's weekly distribution has moved from the training readings, and whether to retrain."""
+    return sensor_stability(_readings(spark, data_dir))
 
 
 def compressor_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of every reading with its seven-day mean, deviation and distance from the mean."""
-    return features.by_input(features.window_statistics(materialize(_readings(spark, data_dir))))
+    return features.by_input(features.WEEK.over(_readings(spark, data_dir)))
 
 
 def compressor_point_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every input of every running reading with stand-ins for its seven-day features."""
-    return features.by_input(features.point_statistics(_readings(spark, data_dir).where(is_running())))
+    running = each_once(pack_inputs(_delivered(spark, data_dir).where(is_running())))
+    return features.by_input(features.point_statistics(running))
 
 
 def compressor_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +62,10 @@ def compressor_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def compressor_routed_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models, load them again, and score every reading with the model of its branch."""
     store = ModelStore(spark, scratch_folder(spark, "models"))
-    inputs = models.train_models(materialize(models.with_missing_inputs(_readings(spark, data_dir))), store)
+    inputs = models.train_models(_readings(spark, data_dir), store)
     return models.predictions(inputs, models.load_models(store))
 
 
 def compressor_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models on a later week, and what true seven-day features gain over their stand-ins."""
-    return compare_on_later_week(materialize(_readings(spark, data_dir)))
+    return compare_on_later_week(_readings(spark, data_dir))

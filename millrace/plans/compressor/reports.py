@@ -1,12 +1,22 @@
-"""Reports on distinct readings that need no model."""
+"""Reports that need no model. They take the readings as delivered, and count copies once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import count_missing, is_finite_sql
-from millrace.plans.compressor.readings import LABEL, branch, displayed_pressure, is_late, is_running, newest
+from millrace.functions.numbers import count_missing
+from millrace.functions.pooling import part_of, pooled
+from millrace.plans.compressor.readings import (
+    LABEL,
+    branch,
+    displayed_pressure,
+    each_once,
+    is_late,
+    is_running,
+    newest,
+    pack_inputs,
+)
 from millrace.sources.schemas import COMPRESSOR_INPUTS, COMPRESSOR_SENSORS
 
 
@@ -17,13 +27,13 @@ def history_entries(readings: DataFrame) -> DataFrame:
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The recent history of every compressor."""
-    return newest(history_entries(readings))
+    return newest(history_entries(readings).distinct())
 
 
 def daily_routing(readings: DataFrame) -> DataFrame:
     """Per compressor and day: how many readings go to each model, and how many lack values or come late.
 
-    Takes the readings with their copies, so that only flags and not all inputs go through de-duplication.
+    The flags are set first, so that they and not all the inputs go through de-duplication.
     """
     flags = {
         "running": is_running(),
@@ -47,38 +57,36 @@ def sensor_drift(readings: DataFrame) -> DataFrame:
     One aggregation gives each day's figures for all readings and for the labelled ones. The training
     statistics are then pooled from the days, as the spread within them plus the spread between them.
     """
-    sensors = ", ".join(COMPRESSOR_SENSORS)
+    packed = pack_inputs(readings, COMPRESSOR_SENSORS).withColumns(
+        {"branch": branch(), "reading_date": F.to_date("horario_leitura")}
+    )
     daily = (
-        readings.withColumn("branch", branch())
-        .selectExpr(
-            "branch",
-            "date(horario_leitura) AS reading_date",
-            f"{LABEL} IN (0, 1) AS trains",
-            f"posexplode(array({sensors})) AS (slot, value)",
-        )
-        .where(is_finite_sql("value"))
-        .selectExpr("*", "if(trains, value, NULL) AS train_value")
+        each_once(packed)
+        .selectExpr("branch", "reading_date", LABEL, "posexplode(input_values) AS (slot, value)")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"if({LABEL} IN (0, 1), value, NULL) AS train_value")
         .groupBy("branch", "reading_date", "slot")
         .agg(
             F.expr("count(*) AS value_count"),
             F.expr("avg(value) AS day_mean"),
-            *(F.expr(f"{figure}(train_value) AS part_{figure}") for figure in ("count", "avg", "var_pop", "min", "max")),
+            F.expr("min(train_value) AS lowest"),
+            F.expr("max(train_value) AS highest"),
+            *part_of("train_value"),
         )
     )
     days = "OVER (PARTITION BY branch, slot)"
-    pooled_mean = f"sum(part_count * part_avg) {days} / sum(part_count) {days}"
-    pooled_variance = f"sum(part_count * (part_var_pop + pow(part_avg - train_mean, 2))) {days} / sum(part_count) {days}"
+    constant = F.expr(f"min(lowest) {days} = max(highest) {days} AS constant")
     return (
-        daily.selectExpr("*", f"{pooled_mean} AS train_mean", f"min(part_min) {days} = max(part_max) {days} AS constant")
-        .selectExpr("*", f"if(constant, 0D, sqrt({pooled_variance})) AS train_std")
+        daily.select("branch", "reading_date", "slot", "value_count", "day_mean", constant, *pooled(days))
+        .selectExpr("*", "if(constant, 0D, sqrt(spread / nullif(size, 0))) AS train_std")
         .selectExpr(
             "branch",
             "reading_date",
             f"array{COMPRESSOR_SENSORS}[slot] AS sensor",
             "value_count",
             "day_mean",
-            "train_mean",
+            "mean AS train_mean",
             "train_std",
-            "(day_mean - train_mean) / if(train_std = 0, 1D, train_std) AS shift",
+            "(day_mean - mean) / if(train_std = 0, 1D, train_std) AS shift",
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.metrics import DEFAULT_THRESHOLD, F_SCORES, at_least, confusion_counts, with_measures
 from millrace.operators.roc import roc_auc
+from millrace.operators.scorecard import printed_scorecard
 from millrace.operators.splits import DEFAULT_SEED, Split
 from millrace.operators.thresholds import DEFAULT_COSTS, ErrorCosts, cheapest_threshold, cost_curve
 from millrace.plans.plant.model import FailureModel
@@ -30,7 +31,9 @@ def _write_assessment(split: Split, outcomes: DataFrame, costs: ErrorCosts, outp
             "cheapest.*",
         )
     )
-    return write_table(report, f"{output}/report")
+    stored = write_table(report, f"{output}/report")
+    write_table(printed_scorecard(stored), f"{output}/scorecard")
+    return stored
 
 
 def run_plant_failure(
@@ -43,7 +46,8 @@ def run_plant_failure(
 ) -> DataFrame:
     """Train the failure model, measure it on held-out samples and find its cheapest alarm threshold.
 
-    Writes the one-row `report`, which is also returned, the `cost_curve`, and the tuned model under `models`.
+    Writes the one-row `report`, which is also returned, its printed form `scorecard`, the `cost_curve`,
+    and the tuned model under `models`.
     """
     costs = ErrorCosts(false_alarm_cost, miss_cost)
     data = prepare_samples(read_samples(spark, samples), seed)

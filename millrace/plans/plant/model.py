@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.classes import balanced_weight, require_both_classes
-from millrace.operators.forest import Forest, ForestShape, fit_forest
+from millrace.operators.forest import Forest, ForestShape, column_features, fit_forest
 from millrace.operators.metrics import DEFAULT_THRESHOLD, as_outcomes
 from millrace.operators.scaling import Scaler
 from millrace.operators.splits import DEFAULT_SEED, TEST, TRAIN, on_side
@@ -19,6 +19,7 @@ from millrace.sources.schemas import PLANT_SENSORS
 from millrace.sources.scratch import materialize
 
 MODEL_NAME = "plant_failure"
+_FEATURES = column_features(PLANT_SENSORS)
 
 # With failures weighted up two-hundredfold, a smaller leaf would be built around a single one of them.
 FOREST = ForestShape(trees=100, depth=8, bins=64, smallest_leaf=0.01)
@@ -38,7 +39,7 @@ class FailureModel:
         require_both_classes(data.split.train_sizes, "the train side of the plant samples")
         forest = fit_forest(
             data.scaler.transform(on_side(data.rows, TRAIN)),
-            PLANT_SENSORS,
+            _FEATURES,
             LABEL,
             FOREST,
             seed=seed,
@@ -59,7 +60,7 @@ class FailureModel:
     def score(self, samples: DataFrame) -> DataFrame:
         """Replace the raw sensors of complete samples by `probability`, `threshold` and `alarm`."""
         return (
-            self.forest.score(self.scaler.transform(samples))
+            self.forest.score(self.scaler.transform(samples), _FEATURES)
             .drop(*self.forest.features)
             .withColumn("threshold", F.lit(self.threshold))
             .selectExpr("*", "int(probability >= threshold) AS alarm")

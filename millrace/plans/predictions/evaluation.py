@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from millrace.functions.dates import month_start
 from millrace.operators.joins import join_dimension
 from millrace.operators.metrics import (
     DEFAULT_THRESHOLD,
+    F_SCORES,
     LIKELIER_CLASS,
     LOWERED_THRESHOLD,
     as_outcomes,
@@ -17,12 +20,16 @@ from millrace.operators.metrics import (
     confusion_sums,
     with_measures,
 )
+from millrace.operators.roc import roc_auc
 from millrace.operators.thresholds import DEFAULT_COSTS, DEFAULT_STEP, ErrorCosts, cheapest_threshold, cost_curve
 from millrace.sources.scratch import materialize
 
 MODEL = ("modelo_id",)
 DEFAULT_RULE = at_least(DEFAULT_THRESHOLD)
 
+# The prices of a missed failure that a review of the error costs tries out.
+MISS_COSTS = (1_000, 5_000, 10_000, 25_000, 50_000, 100_000, 250_000)
+
 _HAS_SCORE = "probabilidade BETWEEN 0 AND 1"
 
 
@@ -46,6 +53,55 @@ def best_thresholds(log: DataFrame, costs: ErrorCosts = DEFAULT_COSTS) -> DataFr
     return cheapest_threshold(cost_curve(usable_outcomes(log), MODEL, costs), MODEL).drop("costs")
 
 
+def scorecards(log: DataFrame, costs: ErrorCosts = DEFAULT_COSTS) -> DataFrame:
+    """One row per model with its confusion counts, all measures, its ROC area and its cheapest threshold."""
+    outcomes = usable_outcomes(log)
+    curve = cost_curve(outcomes, MODEL, costs)
+    figures = (
+        curve.where(f"step = {DEFAULT_STEP}")
+        .select(*MODEL, "fp", "fn")
+        .join(cheapest_threshold(curve, MODEL).drop("costs"), *MODEL)
+        .join(roc_auc(outcomes, MODEL), *MODEL)
+    )
+    return with_measures(figures.selectExpr("*", "positives - fn AS tp", "negatives - fp AS tn"), list(F_SCORES))
+
+
+def cost_sensitivity(
+    log: DataFrame, miss_costs: Sequence[int] = MISS_COSTS, costs: ErrorCosts = DEFAULT_COSTS
+) -> DataFrame:
+    """Each model's cheapest threshold at other prices of a miss, and the `regret` of keeping today's at that price."""
+    today = F.min(F.struct("cost", "step")).over(Window.partitionBy(*MODEL))["step"]
+    repriced = (
+        cost_curve(usable_outcomes(log), MODEL, costs)
+        .withColumn("current_step", today)
+        .withColumn("miss_cost", F.explode(F.lit(list(miss_costs)).cast("array<bigint>")))
+        .withColumn("cost", F.expr(f"{costs.false_alarm} * fp + miss_cost * fn"))
+    )
+    return (
+        repriced.groupBy(*MODEL, "miss_cost", "current_step")
+        .agg(
+            F.expr("min(cost) FILTER (WHERE step = current_step) AS current_cost"),
+            F.expr("min(struct(cost, step)).step AS best_step"),
+            F.expr("min(cost) AS best_cost"),
+        )
+        .selectExpr("*", "current_cost - best_cost AS regret")
+    )
+
+
+def calibration(log: DataFrame) -> DataFrame:
+    """Per model and tenth of the score range, `band` 0 to 9: the mean score beside the failure rate observed."""
+    return (
+        usable_outcomes(log)
+        .groupBy(*MODEL, F.expr("int(least(floor(score * 10), 9)) AS band"))
+        .agg(
+            F.expr("count(*) AS usable"),
+            F.expr("avg(score) AS mean_probability"),
+            F.expr("avg(positives) AS observed_rate"),
+        )
+        .selectExpr("*", "mean_probability - observed_rate AS overestimate")
+    )
+
+
 def decisions(log: DataFrame, costs: ErrorCosts = DEFAULT_COSTS) -> DataFrame:
     """Every prediction's class under four rules; null where the score or the model's own threshold is missing."""
     thresholds = materialize(best_thresholds(log, costs).select(*MODEL, "best_threshold"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import metrics
 from millrace.operators.roc import approximate_roc_auc, roc_auc
+from millrace.operators.scorecard import printed_scorecard
 from millrace.operators.thresholds import cost_curve
 from millrace.plans.predictions import evaluation
 from millrace.plans.predictions.evaluation import DEFAULT_RULE, MODEL
@@ -59,6 +60,21 @@ def model_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_thresholds(_log(spark, data_dir))
 
 
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's report for management: measures, confusion counts and error costs, ready to print."""
+    return printed_scorecard(evaluation.scorecards(_log(spark, data_dir)), MODEL)
+
+
+def model_cost_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each model's cheapest threshold would move if a missed failure were priced differently."""
+    return evaluation.cost_sensitivity(_log(spark, data_dir))
+
+
+def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's scores can be read as probabilities: predicted against observed rates by score band."""
+    return evaluation.calibration(_log(spark, data_dir))
+
+
 def model_threshold_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged score as a decision: by likelier class, at 0.5, at 0.2 and at its model's cheapest threshold."""
     return evaluation.decisions(_log(spark, data_dir))

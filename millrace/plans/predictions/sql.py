@@ -84,6 +84,32 @@ COST_CURVE = f"WITH {_USABLE}, {_curve('modelo_id')} SELECT * FROM curve"
 
 BEST_THRESHOLD = f"WITH {_USABLE}, {_curve('modelo_id')} SELECT *, default_cost - best_cost AS saving FROM best"
 
+SCORECARD_LINES = f"""
+SELECT modelo_id, unnest(range(1, 16))::INT AS line,
+       unnest(['Acurácia', 'Precisão', 'Recall', 'F1-Score', 'F2-Score', 'F0.5-Score', 'AUC-ROC',
+               'TP', 'TN', 'FP', 'FN',
+               'Custo com Threshold Padrão', 'Threshold Ideal', 'Custo com Threshold Ideal', 'Economia Gerada']) AS label,
+       unnest([printf('%.4f', measure) FOR measure IN [accuracy, "precision", recall, f1, f2, f05, roc_auc]]
+              || [tp, tn, fp, fn]::VARCHAR[]
+              || [printf('R$ %,d.00', default_cost), printf('%.2f', best_threshold),
+                  printf('R$ %,d.00', best_cost), printf('R$ %,d.00', saving)]) AS figure
+FROM ({BINARY_METRICS}) JOIN ({ROC_AREA}) USING (modelo_id) JOIN ({BEST_THRESHOLD}) USING (modelo_id)"""
+
+COST_SENSITIVITY = f"""WITH {_USABLE}, {_curve("modelo_id")},
+repriced AS (
+    SELECT modelo_id, step, best_step AS current_step, miss_cost, 1000 * fp + miss_cost * fn AS price
+    FROM (SELECT *, unnest([1, 5, 10, 25, 50, 100, 250]) * 1000::BIGINT AS miss_cost FROM curve)
+    JOIN best USING (modelo_id))
+SELECT modelo_id, miss_cost, current_step, list(price ORDER BY step)[current_step + 1] AS current_cost,
+       first(step ORDER BY price, step) AS best_step, min(price) AS best_cost, current_cost - best_cost AS regret
+FROM repriced GROUP BY 1, 2, 3"""
+
+CALIBRATION = f"""WITH {_USABLE}
+SELECT modelo_id, if(probabilidade = 1, 9, floor(probabilidade * 10))::INT AS band, count(*) AS usable,
+       avg(probabilidade) AS mean_probability, avg(rotulo) AS observed_rate,
+       avg(probabilidade - rotulo) AS overestimate
+FROM usable GROUP BY 1, 2"""
+
 DECISIONS = f"""WITH {_USABLE}, {_curve("modelo_id")}
 SELECT predicao_id, modelo_id, (p > 0.5)::INT AS label_argmax, (p >= 0.5)::INT AS label_default,
        (p >= 0.2::DOUBLE)::INT AS label_low, (p >= best_threshold)::INT AS label_best

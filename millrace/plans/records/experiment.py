@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import SourceError, explained
 from millrace.operators.classes import labelled
-from millrace.operators.forest import ForestShape, fit_forest
+from millrace.operators.forest import ForestShape, column_features, fit_forest
 from millrace.operators.gate import with_verdict
 from millrace.operators.splits import DEFAULT_SEED, TEST, TRAIN, on_side, stratified_split
 from millrace.plans.records.validation import REQUIRED_COLUMNS, drop_incomplete
@@ -29,6 +29,7 @@ CLEANING_KEY = "limpar_dados_nulos"
 TRAIN_PERCENT_KEY = "tamanho_treino_porcentagem"
 DATA_STATUS = {True: "Limpos", False: "Sujos"}
 
+_FEATURES = column_features(REQUIRED_COLUMNS)
 _FOREST = ForestShape(trees=10, depth=4)
 _COUNTS = ("received", "removed", "kept", "train_rows", "test_rows", "correct")
 
@@ -75,14 +76,14 @@ def _train_and_test(records: DataFrame, train_percent: float, seed: int) -> tupl
     if split.train_rows:
         forest = fit_forest(
             on_side(sides, TRAIN),
-            REQUIRED_COLUMNS,
+            _FEATURES,
             LABEL,
             _FOREST,
             seed=seed,
             identity=["example_id"],
             row_count=split.train_rows,
         )
-        tested = forest.score(on_side(sides, TEST))
+        tested = forest.score(on_side(sides, TEST), _FEATURES)
     else:
         tested = on_side(sides, TEST).withColumn("probability", F.lit(0.0))
     return split.train_rows, split.test_rows, tested.where(f"int(probability > 0.5) = {LABEL}").count()

@@ -30,7 +30,8 @@ def _product_months(sold: DataFrame) -> DataFrame:
 def revenue_share(sold: DataFrame) -> DataFrame:
     """Each category's revenue and its percentage of the month's revenue in the customer's state."""
     return (
-        _totals(sold, month_text("data_pedido").alias("mes"), "estado", "categoria")
+        _totals(sold, month_start("data_pedido").alias("mes"), "estado", "categoria")
+        .withColumn("mes", month_text("mes"))
         .selectExpr("*", "sum(receita) OVER (PARTITION BY mes, estado) AS _all_categories")
         .withColumn("percentual", percentage("receita", "_all_categories"))
         .drop("_all_categories")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import SourceError, explained
 from millrace.functions.numbers import finite
+from millrace.operators.numbering import with_dense_key
 from millrace.sources.csv_files import read_csv
 from millrace.sources.json_files import read_json_arrays
 from millrace.sources.schemas import TABLES
@@ -32,10 +33,24 @@ def _land(rows: DataFrame, source: str, target: str) -> Landed:
     return landed
 
 
-def ingest_shipments(spark: SparkSession, source: str, target: str) -> Landed:
-    """Store the shipment CSV files at `source` as a table. Only empty cells and non-finite freight become null."""
+def _read_numbering_lines(spark: SparkSession, source: str) -> DataFrame:
+    schema = TABLES["envios_brutos"]
+    exported = {name: data_type for name, data_type in schema.items() if name not in ("linha", "lote")}
+    numbered = with_dense_key(read_csv(spark, source, exported, origin="_origin"), "linha", ["_origin"])
+    return numbered.selectExpr("*", "1 AS lote").select(*schema)
+
+
+def ingest_shipments(spark: SparkSession, source: str, target: str, number_lines: bool = False) -> Landed:
+    """Store the shipment CSV files at `source` as a table. Only empty cells and non-finite freight become null.
+
+    With `number_lines`, the files need no `linha` and `lote`: they count as one delivery, whose lines are
+    numbered by file name and then from top to bottom.
+    """
     with explained(f"cannot read shipments from {source}", SourceError):
-        rows = read_csv(spark, source, TABLES["envios_brutos"])
+        if number_lines:
+            rows = _read_numbering_lines(spark, source)
+        else:
+            rows = read_csv(spark, source, TABLES["envios_brutos"])
         return _land(rows.withColumn("valor_frete_usd", finite("valor_frete_usd")), source, target)
 
 

@@ -8,13 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.errors import stage
-from millrace.plans.shipping.cleaning import (
-    USD_TO_BRL,
-    clean_customers,
-    fill_freight,
-    require_unique_customers,
-    unique_shipments,
-)
+from millrace.plans.shipping.cleaning import USD_TO_BRL, fill_freight, require_unique_customers, unique_shipments
 from millrace.plans.shipping.ingest import ingest_customers, ingest_shipments
 from millrace.plans.shipping.reports import write_reports
 from millrace.plans.shipping.star import load_star, shipping_warehouse
@@ -45,22 +39,28 @@ def rebuild_star(warehouse: Warehouse, raw: DataFrame, crm: DataFrame, exchange_
         transformed = shipments.count()
         logger.info("transformed %d shipments", transformed)
     with stage("load"):
-        load_star(warehouse, shipments, clean_customers(crm))
+        load_star(warehouse, shipments, crm)
     return transformed
 
 
 def run_shipping_warehouse(
-    spark: SparkSession, shipments_csv: str, customers_json: str, warehouse: str, exchange_rate: float = USD_TO_BRL
+    spark: SparkSession,
+    shipments_csv: str,
+    customers_json: str,
+    warehouse: str,
+    exchange_rate: float = USD_TO_BRL,
+    number_lines: bool = False,
 ) -> ShippingRun:
     """Rebuild the shipping star and its two reports from the shipment CSV and the CRM JSON.
 
     Every table is a function of the sources alone, so a rerun, also after a stop, gives the same tables.
+    `number_lines` is for a CSV export without the columns `linha` and `lote`.
     """
     with stage("read"):
         landing = scratch_folder(spark, "landing")
         shipments, customers = run_together(
             spark,
-            lambda: ingest_shipments(spark, shipments_csv, f"{landing}/shipments"),
+            lambda: ingest_shipments(spark, shipments_csv, f"{landing}/shipments", number_lines),
             lambda: ingest_customers(spark, customers_json, f"{landing}/customers"),
         )
     target = shipping_warehouse(spark, warehouse)

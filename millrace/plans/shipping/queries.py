@@ -95,7 +95,7 @@ def shipments_repeat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shipping_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned customer dimension, keyed 1..n in id order."""
-    return star.customer_dimension(cleaning.clean_customers(_crm(spark, data_dir)))
+    return star.customer_dimension(_crm(spark, data_dir))
 
 
 def shipping_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,10 @@ def with_month_share(counts: DataFrame) -> DataFrame:
 
 def status_shares(dated_counts: DataFrame) -> DataFrame:
     """Each status's count and share per month, from rows that count `shipments` by date and status."""
-    counts = dated_counts.groupBy(month_text("data_envio").alias("mes"), "status_entrega").agg(
-        F.expr("sum(shipments) AS quantidade_envios")
+    counts = (
+        dated_counts.groupBy(month_start("data_envio").alias("mes"), "status_entrega")
+        .agg(F.expr("sum(shipments) AS quantidade_envios"))
+        .withColumn("mes", month_text("mes"))
     )
     numbered = with_dense_key(with_month_share(counts), "report_order", ["mes", "status_entrega"])
     return numbered.select(*REPORTS["status_share_by_month"])

@@ -9,7 +9,7 @@ from millrace.functions.dates import date_key
 from millrace.operators.calendar import DATE_DIMENSION, date_dimension
 from millrace.operators.joins import join_dimension
 from millrace.operators.numbering import with_dense_key
-from millrace.plans.shipping.cleaning import loadable
+from millrace.plans.shipping.cleaning import clean_customers, loadable
 from millrace.session import run_together
 from millrace.sources.warehouse import Warehouse
 
@@ -52,9 +52,10 @@ def shipping_warehouse(spark: SparkSession, location: str) -> Warehouse:
     return Warehouse(spark, location, "shipping", {**STAR, **REPORTS})
 
 
-def customer_dimension(customers: DataFrame) -> DataFrame:
-    """The cleaned customers, numbered by id."""
-    return with_dense_key(customers.withColumnRenamed("cliente_id", "nk_cliente"), "sk_cliente", ["nk_cliente"])
+def customer_dimension(crm: DataFrame) -> DataFrame:
+    """The cleaned customers, numbered by id. Cleaning comes last, since a sort reads its input twice."""
+    numbered = with_dense_key(crm.withColumnRenamed("cliente_id", "nk_cliente"), "sk_cliente", ["nk_cliente"])
+    return clean_customers(numbered)
 
 
 def time_dimension(shipments: DataFrame) -> DataFrame:
@@ -87,11 +88,11 @@ def shipment_fact(shipments: DataFrame, customers: DataFrame, statuses: DataFram
     return with_dense_key(keyed, "sk_envio", [F.asc_nulls_last("nk_transacao")])
 
 
-def load_star(warehouse: Warehouse, shipments: DataFrame, customers: DataFrame) -> DataFrame:
-    """Create or replace the four tables from cleaned shipments and customers; returns the stored fact."""
+def load_star(warehouse: Warehouse, shipments: DataFrame, crm: DataFrame) -> DataFrame:
+    """Create or replace the four tables from the cleaned shipments and the raw CRM; returns the stored fact."""
     stored_customers, stored_statuses, _ = run_together(
         warehouse.spark,
-        lambda: warehouse.replace("dim_cliente", customer_dimension(customers)),
+        lambda: warehouse.replace("dim_cliente", customer_dimension(crm)),
         lambda: warehouse.replace("dim_status", status_dimension(shipments)),
         lambda: warehouse.replace("dim_tempo", time_dimension(shipments)),
     )

@@ -42,18 +42,23 @@ def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
 
 
 def _typed_cell(raw: str, name: str, data_type: str) -> Column:
-    value = f"try_cast(try_validate_utf8(string(encode({raw}, '{_RAW_BYTES}'))) AS {data_type})"
-    expected = "valid UTF-8" if data_type == "string" else f"of type {data_type}"
+    if data_type == "string":
+        decoded = f"try_validate_utf8(string(encode({raw}, '{_RAW_BYTES}')))"
+        value, expected = f"if(octet_length({raw}) = char_length({raw}), {raw}, {decoded})", "valid UTF-8"
+    else:
+        value, expected = f"try_cast({raw} AS {data_type})", f"of type {data_type}"
     failure = f"raise_error(concat(_file, ': a value of {name} is not {expected}'))"
     return F.expr(f"if({raw} IS NULL, NULL, coalesce({value}, {failure})) AS `{name}`")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: Schema, origin: str | None = None) -> DataFrame:
     """Read the declared columns from CSV files that share one header. Empty cells are null.
 
     Columns are found by name, in any order and case, and further ones are ignored. A missing column
     raises at once; an undecodable, mistyped or malformed row fails the action that meets it, naming
     the file. Values may hold line breaks, so Spark reads each file in one task.
+
+    `origin` names a further column by which the rows sort as they stand in the files.
     """
     header, line_ending = _first_header(spark, path)
     names = [field.removeprefix(_BYTE_ORDER_MARK).strip('"').lower() for field in header]
@@ -67,9 +72,10 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         .select("*", "_metadata.file_path")
         .toDF(*(f"_{position}" for position in range(len(header))), "_file")
     )
-    return cells.select(
-        *(_typed_cell(f"_{names.index(name.lower())}", name, data_type) for name, data_type in schema.items())
-    )
+    columns = [_typed_cell(f"_{names.index(name.lower())}", name, data_type) for name, data_type in schema.items()]
+    if origin:
+        columns.append(F.struct("_file", F.monotonically_increasing_id()).alias(origin))
+    return cells.select(*columns)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -7,9 +7,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from millrace.errors import JobError
 from millrace.sources.files import SharedPath
 from millrace.sources.schemas import Schema, ddl
-from millrace.sources.tables import read_parquet
+from millrace.sources.tables import read_parquet, write_tables
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,9 @@ class Warehouse:
     def replace_partitions(self, table: str, rows: DataFrame, values: list[int]) -> DataFrame:
         """Replace exactly the named partitions, also those that `rows` leaves empty."""
         column = self.partition_columns[table]
-        for value in values:
-            partition = rows.select(*self.schemas[table]).where(f"{column} = {value}").drop(column)
-            partition.write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
+        typed = rows.select(*self.schemas[table])
+        partitions = {f"{column}={value}": typed.where(f"{column} = {value}").drop(column) for value in values}
+        write_tables(self.path(table), partitions)
         self.register(table)
         return self.read(table)
 
@@ -60,7 +61,11 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({column})" if column else ""
         folder = SharedPath(self.spark, f"{self.location}/{self.name}").qualified().replace("'", r"\'")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{folder}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        if self.spark.catalog.tableExists(entry):
+            # Dropping an external table leaves its files alone; dropping a managed one would delete them.
+            if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":
+                raise JobError(f"the name {self.name}.{table} belongs to a table that no job has made")
+            self.spark.sql(f"DROP TABLE {entry}")
         self.spark.sql(
             f"CREATE TABLE {entry} ({ddl(self.schemas[table])}) USING parquet {partitioning} "
             f"LOCATION '{folder}/{table}'"

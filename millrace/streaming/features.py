@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.joins import join_dimension
 from millrace.operators.rolling import STATISTICS_SCHEMA
 from millrace.plans.compressor.features import WEEK, by_input
+from millrace.plans.compressor.readings import pack_inputs
 from millrace.sources.incremental import IncrementalTable
-from millrace.sources.schemas import COMPRESSOR_INPUTS
 from millrace.sources.scratch import materialize
 from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, distinct_readings, start_batches
 
-_IDENTITY = {"leitura_id": "bigint", "compressor_id": "bigint", "horario_leitura": "timestamp_ntz"}
-_READING = {**_IDENTITY, **dict.fromkeys(COMPRESSOR_INPUTS, "double")}
+_READING = {
+    "leitura_id": "bigint",
+    "compressor_id": "bigint",
+    "horario_leitura": "timestamp_ntz",
+    "input_values": "array<double>",
+}
 
 
 def _feature_table(spark: SparkSession, output: str) -> IncrementalTable:
-    return IncrementalTable(spark, f"{output}/features", {**_IDENTITY, **STATISTICS_SCHEMA})
+    return IncrementalTable(spark, f"{output}/features", {**_READING, **STATISTICS_SCHEMA})
 
 
-def _within_reach(history: IncrementalTable, arrivals: DataFrame) -> DataFrame:
-    """The stored readings of the arriving compressors, from only the weeks that their windows touch."""
-    weeks = {week for (week,) in arrivals.select(WEEK.period()).distinct().collect()}
-    recent = history.read(weeks | {week - 1 for week in weeks}).drop("week")
+def _within_reach(history: IncrementalTable, arrivals: DataFrame, weeks: set[int]) -> DataFrame:
+    """The stored readings of the given weeks, of only the compressors that have new ones."""
+    stored = history.read(weeks).drop("week")
+    if not stored.inputFiles():
+        return stored
     compressors = materialize(arrivals.select("compressor_id").distinct())
-    return join_dimension(recent, compressors, "compressor_id", spread_by="leitura_id")
+    return join_dimension(stored, compressors, "compressor_id", spread_by="leitura_id")
 
 
 def start_rolling_features(
@@ -42,10 +49,10 @@ def start_rolling_features(
 
     def update(rows: DataFrame, batch: int) -> None:
         arrivals = materialize(rows, spark)
-        features.add(batch, WEEK.on_arrival(arrivals, "recebido_em", _within_reach(history, arrivals)))
+        features.add(batch, WEEK.on_arrival(arrivals, "recebido_em", partial(_within_reach, history, arrivals)))
         history.add(batch, arrivals.withColumn("week", WEEK.period()))
 
-    readings = distinct_readings(spark, source, options).select(*_READING, "recebido_em")
+    readings = pack_inputs(distinct_readings(spark, source, options)).select(*_READING, "recebido_em")
     return start_batches(readings, update, history, output, options)
 
 

@@ -6,57 +6,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.numbers import finite_sql
-from millrace.plans.compressor.features import INPUT_NAMES_SQL
+from millrace.functions.pooling import PART_SCHEMA, part_of, pooled
+from millrace.plans.compressor.features import INPUT_NAMES_SQL, WEEK
+from millrace.plans.compressor.readings import pack_inputs
 from millrace.sources.incremental import IncrementalTable
-from millrace.sources.schemas import COMPRESSOR_INPUTS
-from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, aggregate_table, distinct_readings, start_upserts
+from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, distinct_readings, start_batches
 
-_SCHEMA = {
-    "compressor_id": "bigint",
-    "window_start": "timestamp_ntz",
-    "window_end": "timestamp_ntz",
-    "readings": "bigint",
-    "means": "array<double>",
-    "deviations": "array<double>",
-}
+_WINDOW = {"compressor_id": "bigint", "first_day": "date", "slot": "int"}
+_DAYS = WEEK.span.days
+
+
+def _one_row_per_window(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_WINDOW).agg(F.expr("sum(readings) AS readings"), *pooled())
 
 
 def _table(spark: SparkSession, output: str) -> IncrementalTable:
-    return aggregate_table(spark, f"{output}/windows", _SCHEMA, ["compressor_id", "window_start"])
+    schema = {**_WINDOW, "readings": "bigint", **PART_SCHEMA}
+    return IncrementalTable(spark, f"{output}/windows", schema, merge=_one_row_per_window)
+
+
+def _changed_windows(readings: DataFrame) -> DataFrame:
+    """What packed readings add to each window. They are summed by day first, and only the days are copied."""
+    return _one_row_per_window(
+        readings.selectExpr("compressor_id", "date(horario_leitura) AS day", "input_values")
+        .selectExpr("compressor_id", "day", "posexplode(input_values) AS (slot, value)")
+        .groupBy("compressor_id", "day", "slot")
+        .agg(F.expr("count(*) AS readings"), *part_of("value"))
+        .repartition("compressor_id", "slot")
+        .selectExpr("*", f"explode(sequence(0, {_DAYS - 1})) AS days_back")
+        .selectExpr("*", "date_sub(day, days_back) AS first_day")
+    )
 
 
 def start_weekly_windows(
     spark: SparkSession, source: str, output: str, options: StreamOptions = DEFAULT_OPTIONS
 ) -> StreamingQuery:
-    """Keep each compressor's seven-day means and deviations current. No window closes, so late readings count."""
-
-    def of_all_inputs(statistic: str) -> str:
-        return f"array({', '.join(f'{statistic}({name})' for name in COMPRESSOR_INPUTS)})"
-
-    windows = (
-        distinct_readings(spark, source, options)
-        .selectExpr("compressor_id", "horario_leitura", *(f"{finite_sql(name)} AS {name}" for name in COMPRESSOR_INPUTS))
-        .groupBy("compressor_id", F.window("horario_leitura", "7 days", "1 day"))
-        .agg(
-            F.expr("count(*) AS readings"),
-            F.expr(f"{of_all_inputs('avg')} AS means"),
-            F.expr(f"{of_all_inputs('stddev_samp')} AS deviations"),
-        )
-        .selectExpr("* EXCEPT (window)", "window.start AS window_start", "window.end AS window_end")
-    )
-    return start_upserts(windows, _table(spark, output), output, options)
+    """Keep each compressor's seven-day means and deviations current in a stored table.
+
+    Late readings count fully, so no window ever closes. Each batch is therefore upserted into the table
+    itself; a streaming aggregation would hold every window of all time in its state as well.
+    """
+    table = _table(spark, output)
+    readings = pack_inputs(distinct_readings(spark, source, options))
+    return start_batches(readings, lambda rows, batch: table.add(batch, _changed_windows(rows)), table, output, options)
 
 
 def weekly_windows(spark: SparkSession, output: str) -> DataFrame:
     """The stored windows, one row per compressor, window and input."""
     stored = _table(spark, output).read()
-    return stored.selectExpr("*", f"posexplode({INPUT_NAMES_SQL}) AS (slot, input_name)").selectExpr(
+    return stored.selectExpr(
         "compressor_id",
-        "window_start",
-        "input_name",
-        "window_end",
+        "CAST(first_day AS timestamp_ntz) AS window_start",
+        f"{INPUT_NAMES_SQL}[slot] AS input_name",
+        f"CAST(date_add(first_day, {_DAYS}) AS timestamp_ntz) AS window_end",
         "readings",
-        "means[slot] AS media_7dias",
-        "deviations[slot] AS std_7dias",
+        "mean AS media_7dias",
+        "if(size > 1, sqrt(spread / (size - 1)), NULL) AS std_7dias",
     )

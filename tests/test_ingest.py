@@ -4,6 +4,7 @@ import csv
 import gzip
 import json
 import math
+from functools import partial
 
 import pytest
 
@@ -47,6 +48,15 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     assert rows_of(result.rows) == [(1, 2, "t", 3, "d", 4.0, "é")]
 
 
+def test_an_export_without_line_numbers_is_numbered_by_file_and_position(spark, tmp_path):
+    header = "ID_Transacao,ID_Cliente,Data_Envio,Valor_Frete_USD,Status_Entrega\n"
+    ids = {"b.csv": "zyx", "a.csv": "nm"}
+    files = {name: (header + "".join(f"{each},1,,,\n" for each in lines)).encode() for name, lines in ids.items()}
+    result = landed(spark, partial(ingest_shipments, number_lines=True), tmp_path, files)
+    assert result.rows.dtypes == list(TABLES["envios_brutos"].items())
+    assert rows_of(result.rows, "linha", "id_transacao") == list(enumerate("nmzyx", 1))
+
+
 @pytest.mark.parametrize(
     "content",
     [

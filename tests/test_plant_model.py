@@ -54,6 +54,8 @@ def test_the_job_prices_errors_as_told_and_leaves_a_usable_model(spark, odd_dir,
     curve = pq.read_table(tmp_path / "cost_curve").to_pandas()
     assert len(curve) == 101 and (curve.cost == 3 * curve.fp + 10 * curve.fn).all()
     assert report.best_cost == curve.cost.min()
+    printed = pq.read_table(tmp_path / "scorecard").to_pandas().set_index("label").figure
+    assert (printed["AUC-ROC"], printed["Economia Gerada"]) == (f"{report.roc_auc:.4f}", f"R$ {report.saving:,.2f}")
     alarms = run_plant_alarms(spark, samples, str(tmp_path / "models"), str(tmp_path))
     assert rows_of(alarms.select("threshold").distinct()) == [(report.best_threshold,)]
 

@@ -62,6 +62,9 @@ SQL = {
     predictions.model_roc_auc: predictions_sql.ROC_AREA,
     predictions.model_cost_curve: predictions_sql.COST_CURVE,
     predictions.model_best_threshold: predictions_sql.BEST_THRESHOLD,
+    predictions.model_scorecard: predictions_sql.SCORECARD_LINES,
+    predictions.model_cost_sensitivity: predictions_sql.COST_SENSITIVITY,
+    predictions.model_calibration: predictions_sql.CALIBRATION,
     predictions.model_threshold_labels: predictions_sql.DECISIONS,
     predictions.model_variant_comparison: predictions_sql.VARIANT_COMPARISON,
     predictions.model_monthly_monitor: predictions_sql.MONTHLY_MONITOR,
