@@ -22,7 +22,9 @@ from millrace.plans.compressor.models import run_compressor_scoring, run_compres
 from millrace.plans.compressor.retraining import run_compressor_retraining
 from millrace.plans.credit.applications import run_credit_split
 from millrace.plans.credit.job import run_credit_default
+from millrace.plans.governance.catalog import run_warehouse_sql
 from millrace.plans.governance.key_check import run_key_check
+from millrace.plans.index import run_query
 from millrace.plans.plant.job import run_plant_alarms, run_plant_failure
 from millrace.plans.predictions.promotion import run_promotion_gate
 from millrace.plans.records.experiment import run_experiment
@@ -46,6 +48,8 @@ from millrace.streaming.weekly import start_weekly_windows
 logger = logging.getLogger("millrace")
 
 JOBS: dict[str, Callable[..., object]] = {
+    "query": run_query,
+    "sql": run_warehouse_sql,
     "ingest-shipments": ingest_shipments,
     "ingest-customers": ingest_customers,
     "merge-delivery": run_delivery_merge,
@@ -141,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             if isinstance(result, StreamingQuery):
                 _run_until_stopped(result)
             elif isinstance(result, DataFrame):
-                result.show()
+                result.show(truncate=False)
     except JobError as error:
         logger.error("%s", error)
         return 1

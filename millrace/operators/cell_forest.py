@@ -83,9 +83,8 @@ class CellForest:
     def outcomes(self) -> DataFrame:
         """The cell counts with the forest's `score` and, on the train side, the `out_of_bag_score`."""
         voted = self.cells.counts.join(F.broadcast(self._votes()), self.cells.columns)
-        return materialize(
-            voted.selectExpr("side", "positives", "negatives", "probability AS score", "get(votes, fold) AS out_of_bag_score")
-        )
+        scores = ("probability AS score", "get(votes, fold) AS out_of_bag_score")
+        return materialize(voted.selectExpr("side", "positives", "negatives", *scores))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` to the rows that the cells were counted from, by looking up their cell."""

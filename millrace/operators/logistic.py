@@ -62,7 +62,7 @@ class _Likelihood:
         return np.array(self._rows.selectExpr(*(self._mean_loss(self._sum(each)) for each in candidates)).first())
 
     def surface(self, weights: np.ndarray) -> _Surface:
-        size = len(self._features)
+        size, pairs = len(self._features), combinations_with_replacement(self._features, 2)
         row_count, *means = (
             self._rows.selectExpr("*", f"{self._sum(weights)} AS _z")
             .withColumn("_error", logistic(F.col("_z")))
@@ -70,7 +70,7 @@ class _Likelihood:
                 "count(*)",
                 self._mean_loss("_z"),
                 *(f"avg(_error * {name})" for name in self._features),
-                *(f"avg(_error * (1 - _error) * {a} * {b})" for a, b in combinations_with_replacement(self._features, 2)),
+                *(f"avg(_error * (1 - _error) * {a} * {b})" for a, b in pairs),
             )
             .first()
         )

@@ -96,12 +96,13 @@ def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
         }
 
     zero, one, total = of_class("tn", "fn", "fp"), of_class("tp", "fp", "fn"), "tp + fp + fn + tn"
+    by_support = [f"{zero[name]} * (tn + fp) + {one[name]} * (tp + fn)" for name in one]
     lines = {
         "0": [*zero.values(), "tn + fp"],
         "1": [*one.values(), "tp + fn"],
         "accuracy": ["NULL", "NULL", _ratio("tp + tn", total), total],
         "macro avg": [*(f"({zero[name]} + {one[name]}) / 2" for name in one), total],
-        "weighted avg": [*(_ratio(f"{zero[name]} * (tn + fp) + {one[name]} * (tp + fn)", total) for name in one), total],
+        "weighted avg": [*(_ratio(each, total) for each in by_support), total],
     }
     cells = ", ".join(f"'{line}', {', '.join(figures)}" for line, figures in lines.items())
     return counts.selectExpr(*by, f"stack({len(lines)}, {cells}) AS (line, precision, recall, f1, support)")

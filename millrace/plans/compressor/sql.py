@@ -36,7 +36,8 @@ trained AS (
            count(DISTINCT input_value) = 1 AS constant
     FROM sensed WHERE falha_7dias IN (0, 1) GROUP BY 1, 2)
 SELECT * EXCLUDE (constant), (day_mean - train_mean) / if(constant, 1, train_std) AS shift
-FROM (SELECT branch, reading_date, sensor, count(*) AS value_count, avg(input_value) AS day_mean FROM sensed GROUP BY ALL)
+FROM (SELECT branch, reading_date, sensor, count(*) AS value_count, avg(input_value) AS day_mean
+      FROM sensed GROUP BY ALL)
 LEFT JOIN trained USING (branch, sensor)"""
 
 ROLLING_FEATURES = f"""WITH {READING_STEPS}

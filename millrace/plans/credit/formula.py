@@ -6,7 +6,6 @@ import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from millrace.operators.logistic import fit_logistic, with_logistic_score
 from millrace.operators.metrics import (
@@ -34,8 +33,9 @@ def evaluate_formula(applications: DataFrame, weights: Mapping[str, float] = RIS
     """
     scored = with_logistic_score(usable(applications), weights).selectExpr(LABEL, "round(z, 9) AS z")
     outcomes = as_outcomes(materialize(scored), LABEL, "z")
-    rules = {str(chance): at_least(math.log(chance / (1 - chance))) for chance in (DEFAULT_THRESHOLD, LOWERED_THRESHOLD)}
-    counts = confusion_by_variant(outcomes, rules).select(F.expr("double(variant) AS threshold"), "tp", "fp", "fn", "tn")
+    thresholds = (DEFAULT_THRESHOLD, LOWERED_THRESHOLD)
+    rules = {str(chance): at_least(math.log(chance / (1 - chance))) for chance in thresholds}
+    counts = confusion_by_variant(outcomes, rules).selectExpr("double(variant) AS threshold", "tp", "fp", "fn", "tn")
     return with_measures(counts).withColumn("roc_auc", roc_auc(outcomes).select("roc_auc").scalar())
 
 

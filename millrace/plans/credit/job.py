@@ -29,7 +29,7 @@ _VARIANT = ["variant"]
 def _compare(split: Split, plain: DataFrame, balanced: DataFrame, threshold: float) -> DataFrame:
     """The test measures of each variant, from the outcomes of the two forests."""
     variants = {"base": plain, "balanced": balanced, "threshold": plain}
-    tested = union_all(on_side(outcomes, TEST).withColumn("variant", F.lit(name)) for name, outcomes in variants.items())
+    tested = union_all(on_side(rows, TEST).withColumn("variant", F.lit(name)) for name, rows in variants.items())
     rule = f"if(variant = 'threshold', {at_least(threshold)}, {LIKELIER_CLASS})"
     counts = confusion_counts(tested, rule, _VARIANT).selectExpr(
         "variant",

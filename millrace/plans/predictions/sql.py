@@ -87,8 +87,8 @@ BEST_THRESHOLD = f"WITH {_USABLE}, {_curve('modelo_id')} SELECT *, default_cost
 SCORECARD_LINES = f"""
 SELECT modelo_id, unnest(range(1, 16))::INT AS line,
        unnest(['Acurácia', 'Precisão', 'Recall', 'F1-Score', 'F2-Score', 'F0.5-Score', 'AUC-ROC',
-               'TP', 'TN', 'FP', 'FN',
-               'Custo com Threshold Padrão', 'Threshold Ideal', 'Custo com Threshold Ideal', 'Economia Gerada']) AS label,
+               'TP', 'TN', 'FP', 'FN', 'Custo com Threshold Padrão', 'Threshold Ideal',
+               'Custo com Threshold Ideal', 'Economia Gerada']) AS label,
        unnest([printf('%.4f', measure) FOR measure IN [accuracy, "precision", recall, f1, f2, f05, roc_auc]]
               || [tp, tn, fp, fn]::VARCHAR[]
               || [printf('R$ %,d.00', default_cost), printf('%.2f', best_threshold),

@@ -95,7 +95,8 @@ def conduct_experiment(records: DataFrame, config: ExperimentConfig, seed: int =
     counts = (data.received, data.removed, data.kept, *_train_and_test(data.rows, config.train_percent, seed))
     schema = {CLEANING_KEY: "boolean", TRAIN_PERCENT_KEY: "double", "seed": "bigint", "data_status": "string"}
     row = (config.cleaning, float(config.train_percent), seed, DATA_STATUS[config.cleaning], *counts)
-    return with_verdict(small_table(records.sparkSession, [row], schema | dict.fromkeys(_COUNTS, "bigint")), "test_rows")
+    entry = small_table(records.sparkSession, [row], schema | dict.fromkeys(_COUNTS, "bigint"))
+    return with_verdict(entry, "test_rows")
 
 
 def run_experiment(

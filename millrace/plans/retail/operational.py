@@ -32,6 +32,11 @@ class Operational(NamedTuple):
         return [Key(name, first_column(TABLES[name]), rows) for name, rows in self.by_name().items()]
 
 
+def operational_warehouse(spark: SparkSession, location: str) -> Warehouse:
+    """The warehouse `operational` under `location`."""
+    return Warehouse(spark, location, "operational", {name: TABLES[name] for name in TABLE_NAMES})
+
+
 def read_operational(spark: SparkSession, source: str) -> Operational:
     """Read tables whose types and keys are known to be right."""
     return Operational(*(read_table(spark, source, name) for name in TABLE_NAMES))
@@ -51,5 +56,5 @@ def read_checked(spark: SparkSession, source: str) -> Operational:
 def run_typed_load(spark: SparkSession, source: str, warehouse: str) -> Operational:
     """Check the four operational tables, then create or replace them in the warehouse `operational`."""
     tables = read_checked(spark, source).by_name()
-    target = Warehouse(spark, warehouse, "operational", {name: TABLES[name] for name in TABLE_NAMES})
+    target = operational_warehouse(spark, warehouse)
     return Operational(*run_together(spark, *(partial(target.replace, *table) for table in tables.items())))

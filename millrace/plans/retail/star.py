@@ -53,12 +53,14 @@ def retail_warehouse(spark: SparkSession, location: str) -> Warehouse:
 
 def customer_dimension(customers: DataFrame, first_key: int = 1) -> DataFrame:
     """The customers, numbered by id so that every rebuild gives the same keys."""
-    return with_dense_key(customers.withColumnRenamed("cliente_id", "nk_cliente"), "sk_cliente", ["nk_cliente"], first_key)
+    members = customers.withColumnRenamed("cliente_id", "nk_cliente")
+    return with_dense_key(members, "sk_cliente", ["nk_cliente"], first_key)
 
 
 def product_dimension(products: DataFrame, first_key: int = 1) -> DataFrame:
     """The products, numbered by id so that every rebuild gives the same keys."""
-    return with_dense_key(products.withColumnRenamed("produto_id", "nk_produto"), "sk_produto", ["nk_produto"], first_key)
+    members = products.withColumnRenamed("produto_id", "nk_produto")
+    return with_dense_key(members, "sk_produto", ["nk_produto"], first_key)
 
 
 def time_dimension(orders: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ _COMPARED_FIELDS = {
 }
 
 
-def with_faults(shipments: DataFrame, crm: DataFrame) -> DataFrame:
+def with_faults(shipments: DataFrame, crm: DataFrame, raw: DataFrame | None = None) -> DataFrame:
     """Flag what keeps a shipment out of the fact: `no_customer`, `no_date` and `no_status`."""
     return (
-        with_customer(shipments, crm.selectExpr("cliente_id", "true AS _known"))
+        with_customer(shipments, crm.selectExpr("cliente_id", "true AS _known"), raw=raw)
         .selectExpr(
             "*", "_known IS NULL AS no_customer", "data_envio IS NULL AS no_date", "status_entrega IS NULL AS no_status"
         )
@@ -40,7 +40,7 @@ def orphans(shipments: DataFrame, crm: DataFrame) -> DataFrame:
 
 def row_balance(raw: DataFrame, crm: DataFrame) -> DataFrame:
     """One row of counts in which shipments read = repeats removed + lost + loaded."""
-    counts = with_faults(unique_shipments(raw), crm).selectExpr(
+    counts = with_faults(unique_shipments(raw), crm, raw).selectExpr(
         "count(*) AS kept",
         "count_if(valor_frete_usd IS NULL) AS freight_filled",
         *(f"count_if({fault}) AS {fault}" for fault in ("no_customer", "no_date", "no_status")),

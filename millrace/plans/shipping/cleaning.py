@@ -130,12 +130,22 @@ def document_holders(customers: DataFrame) -> DataFrame:
     )
 
 
-def with_customer(shipments: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
-    """Attach the columns of `customers` to each shipment."""
-    return join_dimension(shipments, customers, "cliente_id", spread_by="linha", how=how)
+def with_customer(
+    shipments: DataFrame, customers: DataFrame, how: str = "left", raw: DataFrame | None = None
+) -> DataFrame:
+    """Attach the columns of `customers` to each shipment.
+
+    Unless the shipments are stored, pass the `raw` export to find the busiest customers in.
+    """
+    keys = None if raw is None else raw.selectExpr("id_cliente AS cliente_id")
+    return join_dimension(shipments, customers, "cliente_id", spread_by="linha", how=how, keys_from=keys)
+
+
+def complete(shipments: DataFrame) -> DataFrame:
+    """The shipments that have a date and a status."""
+    return shipments.where("data_envio IS NOT NULL AND status_entrega IS NOT NULL")
 
 
-def loadable(shipments: DataFrame, customers: DataFrame) -> DataFrame:
-    """The shipments that belong in the fact, with their customer: dated, with a status, and in the CRM."""
-    complete = shipments.where("data_envio IS NOT NULL AND status_entrega IS NOT NULL")
-    return with_customer(complete, customers, "inner")
+def loadable(shipments: DataFrame, customers: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """The shipments that belong in the fact, with their customer: complete, and in the CRM."""
+    return with_customer(complete(shipments), customers, "inner", raw)

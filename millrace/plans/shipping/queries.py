@@ -22,10 +22,8 @@ def _shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.unique_shipments(_raw(spark, data_dir))
 
 
-def _loaded_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    shipments = cleaning.fill_freight(_shipments(spark, data_dir).drop("id_transacao"))
-    states = cleaning.clean_customers(_crm(spark, data_dir)).select("cliente_id", "regiao_estado")
-    return cleaning.loadable(shipments, states)
+def _states(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_customers(_crm(spark, data_dir)).select("cliente_id", "regiao_estado")
 
 
 def crm_mojibake_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,15 +118,18 @@ def shipping_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freight_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total freight in reais per customer state, largest first."""
-    return reports.freight_per_state(_loaded_with_state(spark, data_dir))
+    shipments = cleaning.fill_freight(_shipments(spark, data_dir).drop("linha", "id_transacao"))
+    return reports.freight_per_state(cleaning.complete(shipments), _states(spark, data_dir), "cliente_id")
 
 
 def status_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery status's count and percentage of the shipments of every month."""
-    loaded = cleaning.loadable(_shipments(spark, data_dir), _crm(spark, data_dir).select("cliente_id"))
+    raw = _raw(spark, data_dir)
+    loaded = cleaning.loadable(cleaning.unique_shipments(raw), _crm(spark, data_dir).select("cliente_id"), raw)
     return reports.status_shares(loaded.selectExpr("data_envio", "status_entrega", "1L AS shipments"))
 
 
 def freight_forecast_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve months of freight spending per customer state, in three scenarios."""
-    return reports.freight_forecast(_loaded_with_state(spark, data_dir))
+    shipments = cleaning.fill_freight(_shipments(spark, data_dir).drop("id_transacao"))
+    return reports.freight_forecast(cleaning.loadable(shipments, _states(spark, data_dir)))

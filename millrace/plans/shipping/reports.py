@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from millrace.functions.dates import month_start, month_text
 from millrace.functions.numbers import percentage
 from millrace.operators.forecast import project
-from millrace.operators.joins import join_dimension
 from millrace.operators.numbering import with_dense_key
 from millrace.operators.series import estimate_drift, latest_month
 from millrace.plans.shipping.star import REPORTS
@@ -17,10 +16,17 @@ from millrace.sources.scratch import materialize
 from millrace.sources.warehouse import Warehouse
 
 
-def freight_per_state(loaded: DataFrame) -> DataFrame:
-    """Total freight in reais per customer state, with `report_order` putting the largest first."""
-    totals = loaded.groupBy(F.col("regiao_estado").alias("estado")).agg(
-        F.expr("round(sum(valor_frete_brl), 2) AS total_frete_brl")
+def freight_per_state(shipments: DataFrame, customers: DataFrame, key: str) -> DataFrame:
+    """Total freight in reais per state of the known customers, with `report_order` putting the largest first.
+
+    Summing by the customer `key` before the join leaves it one row per customer, however busy.
+    """
+    totals = (
+        shipments.groupBy(key)
+        .agg(F.expr("sum(valor_frete_brl) AS freight"))
+        .join(customers, key)
+        .groupBy(F.col("regiao_estado").alias("estado"))
+        .agg(F.expr("round(sum(freight), 2) AS total_frete_brl"))
     )
     order = [F.desc_nulls_last("total_frete_brl"), F.asc_nulls_last("estado")]
     return with_dense_key(totals, "report_order", order).select(*REPORTS["freight_by_state"])
@@ -57,8 +63,7 @@ def freight_forecast(loaded: DataFrame) -> DataFrame:
 def write_reports(warehouse: Warehouse) -> None:
     """Create or replace both report tables from the stored star."""
     fact = warehouse.read("fato_envios")
-    states = warehouse.read("dim_cliente").select("sk_cliente", "regiao_estado")
-    by_state = join_dimension(fact, states, "sk_cliente", spread_by="sk_envio")
+    customers = warehouse.read("dim_cliente")
     dated_counts = (
         fact.groupBy("sk_tempo", "sk_status")
         .agg(F.expr("count(*) AS shipments"))
@@ -67,6 +72,6 @@ def write_reports(warehouse: Warehouse) -> None:
     )
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace("freight_by_state", freight_per_state(by_state)),
+        lambda: warehouse.replace("freight_by_state", freight_per_state(fact, customers, "sk_cliente")),
         lambda: warehouse.replace("status_share_by_month", status_shares(dated_counts)),
     )

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,6 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Forests shuffle their histograms as objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    # A job or a batch runs many small plans; these two let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column operation multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Stream state grows with the number of readings, so it belongs on disk and not on the heap.
@@ -23,6 +29,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 
 def build_session(name: str = "millrace", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them, only speed."""
@@ -31,7 +39,18 @@ def build_session(name: str = "millrace", settings: Mapping[str, str] | None = N
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_WIDTH))
+
+
+@contextmanager
+def using_shuffle_width(spark: SparkSession, width: int) -> Iterator[None]:
+    """Change the session's `shuffle_width` for the length of the block."""
+    usual = shuffle_width(spark)
+    spark.conf.set(_SHUFFLE_WIDTH, width)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_WIDTH, usual)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -30,6 +30,9 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.location}/{self.name}/{table}"
 
+    def stored_tables(self) -> list[str]:
+        return [table for table in self.schemas if SharedPath(self.spark, self.path(table)).exists()]
+
     def read(self, table: str) -> DataFrame:
         return read_parquet(self.spark, self.path(table), self.schemas[table])
 
@@ -60,7 +63,8 @@ class Warehouse:
         column = self.partition_columns.get(table)
         partitioning = f"PARTITIONED BY ({column})" if column else ""
         folder = SharedPath(self.spark, f"{self.location}/{self.name}").qualified().replace("'", r"\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{folder}'")
+        # Dropping a database deletes its folder, so that must not be the one that holds the tables.
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION '{folder}/_catalog'")
         if self.spark.catalog.tableExists(entry):
             # Dropping an external table leaves its files alone; dropping a managed one would delete them.
             if self.spark.catalog.getTable(entry).tableType != "EXTERNAL":

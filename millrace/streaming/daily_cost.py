@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.metrics import confusion_sums
+from millrace.operators.rows import first_per_key
 from millrace.operators.thresholds import DEFAULT_COSTS
 from millrace.plans.predictions.evaluation import DEFAULT_RULE, all_outcomes
 from millrace.sources.incremental import IncrementalTable
-from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, aggregate_table, read_stream, start_upserts
+from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, read_stream, start_batches
 
 _DAY = {"modelo_id": "bigint", "scored_date": "date"}
 _FIGURES = dict.fromkeys(("logged", "unusable", "tp", "fp", "fn", "tn", "cost"), "bigint")
 
 
+def _latest_per_day(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, list(_DAY), [F.desc("batch")])
+
+
 def _table(spark: SparkSession, output: str) -> IncrementalTable:
-    return aggregate_table(spark, f"{output}/daily_cost", _DAY | _FIGURES, list(_DAY))
+    return IncrementalTable(spark, f"{output}/daily_cost", _DAY | _FIGURES | {"batch": "bigint"}, merge=_latest_per_day)
 
 
 def start_daily_cost(
@@ -30,7 +35,12 @@ def start_daily_cost(
         .agg(F.expr("count(*) AS logged"), *confusion_sums(DEFAULT_RULE))
         .withColumns({"unusable": F.expr("logged - tp - fp - fn - tn"), "cost": DEFAULT_COSTS.total()})
     )
-    return start_upserts(days, _table(spark, output), output, options)
+    table = _table(spark, output)
+
+    def upsert(changed: DataFrame, batch: int) -> None:
+        table.add(batch, changed.selectExpr("*", f"{batch}L AS batch"))
+
+    return start_batches(days, upsert, table, output, options, mode="update")
 
 
 def daily_cost(spark: SparkSession, output: str) -> DataFrame:

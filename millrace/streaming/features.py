@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.joins import join_dimension
 from millrace.operators.rolling import STATISTICS_SCHEMA
 from millrace.plans.compressor.features import WEEK, by_input
 from millrace.plans.compressor.readings import pack_inputs
@@ -27,15 +24,6 @@ def _feature_table(spark: SparkSession, output: str) -> IncrementalTable:
     return IncrementalTable(spark, f"{output}/features", {**_READING, **STATISTICS_SCHEMA})
 
 
-def _within_reach(history: IncrementalTable, arrivals: DataFrame, weeks: set[int]) -> DataFrame:
-    """The stored readings of the given weeks, of only the compressors that have new ones."""
-    stored = history.read(weeks).drop("week")
-    if not stored.inputFiles():
-        return stored
-    compressors = materialize(arrivals.select("compressor_id").distinct())
-    return join_dimension(stored, compressors, "compressor_id", spread_by="leitura_id")
-
-
 def start_rolling_features(
     spark: SparkSession, source: str, output: str, options: StreamOptions = DEFAULT_OPTIONS
 ) -> StreamingQuery:
@@ -49,7 +37,7 @@ def start_rolling_features(
 
     def update(rows: DataFrame, batch: int) -> None:
         arrivals = materialize(rows, spark)
-        features.add(batch, WEEK.on_arrival(arrivals, "recebido_em", partial(_within_reach, history, arrivals)))
+        features.add(batch, WEEK.on_arrival(arrivals, "recebido_em", lambda weeks: history.read(weeks).drop("week")))
         history.add(batch, arrivals.withColumn("week", WEEK.period()))
 
     readings = pack_inputs(distinct_readings(spark, source, options)).select(*_READING, "recebido_em")

@@ -13,13 +13,15 @@ from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, distinct_r
 _SCHEMA = {**TABLES["leituras_compressor"], "delay_us": "bigint", "late": "boolean", "branch": "string"}
 
 
-def start_landing(spark: SparkSession, source: str, output: str, options: StreamOptions = DEFAULT_OPTIONS) -> StreamingQuery:
+def start_landing(
+    spark: SparkSession, source: str, output: str, options: StreamOptions = DEFAULT_OPTIONS
+) -> StreamingQuery:
     """Append each reading once to a table partitioned by branch. Late readings are marked, never dropped."""
     routed = distinct_readings(spark, source, options).withColumns(
         {"delay_us": delay_micros(), "late": is_late(), "branch": branch()}
     )
     writer = routed.writeStream.format("parquet").partitionBy("branch").option("path", f"{output}/readings")
-    return start(writer, output, options)
+    return start(spark, writer, output, options)
 
 
 def landed_readings(spark: SparkSession, output: str) -> DataFrame:

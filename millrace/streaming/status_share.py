@@ -29,12 +29,13 @@ def status_report_table(spark: SparkSession, output: str) -> IncrementalTable:
 def _first_lines(raw: DataFrame, crm: DataFrame) -> DataFrame:
     """Each shipment's earliest line with the report cell it counts in; `mes` is null if it counts in none."""
     month = F.when(~F.expr(IS_LOST), month_text("data_envio")).alias("mes")
-    return with_faults(unique_shipments(raw), crm).select("id_transacao", "linha", month, "status_entrega")
+    return with_faults(unique_shipments(raw), crm, raw).select("id_transacao", "linha", month, "status_entrega")
 
 
 def _count_changes(arrived: DataFrame, counted: IncrementalTable) -> DataFrame:
     """+1 for each line that is now its shipment's earliest, and -1 for the line that it displaces."""
-    earlier = counted.read_matching(arrived.selectExpr("id_transacao AS arrived_id"), F.expr("id_transacao <=> arrived_id"))
+    ids = arrived.selectExpr("id_transacao AS arrived_id")
+    earlier = counted.read_matching(ids, F.expr("id_transacao <=> arrived_id"))
     return (
         arrived.join(earlier.selectExpr("struct(*) AS held"), F.expr("id_transacao <=> held.id_transacao"), "left")
         .where("held IS NULL OR linha < held.linha")

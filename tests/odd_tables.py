@@ -107,7 +107,8 @@ def _postings(rng: random.Random) -> Iterable[tuple]:
         for month in range(series % 5, series % 5 + series * 3 // 4):
             for _ in range(rng.choice([0, 1, 1, 1, 1, 3])):
                 day = date(2023 + month // 12, month % 12 + 1, rng.choice([1, 1, 28]))
-                yield series, _mostly(rng, day, [None], 0.03), _mostly(rng, rng.randint(-900, 9000) / 4, NOT_NUMBERS, 0.1)
+                posted = _mostly(rng, day, [None], 0.03)
+                yield series, posted, _mostly(rng, rng.randint(-900, 9000) / 4, NOT_NUMBERS, 0.1)
     yield from [(50, None, 1.0), (51, date(2026, 1, 1), math.nan), (52, date(2026, 10, 31), 5.0)]
     yield from [(53, date(2026, 1, 1), 1234567.0), (53, date(2026, 2, 1), 1234567.0)]
 

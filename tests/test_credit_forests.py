@@ -28,7 +28,8 @@ def test_the_forest_ranks_held_out_applications_nearly_as_well_as_the_true_formu
     assert sorted(scored.index) == sorted(raw.index)
     assert (scored.side == "unlabelled").equals(~scored.inadimplente.isin([0, 1]))
     assert scored.probability.between(0, 1).all() and scored.groupby(list(FEATURES)).probability.nunique().max() == 1
-    assert (scored.predicted == (scored.probability > 0.5)).all() and (scored.flagged == (scored.probability >= 0.2)).all()
+    assert (scored.predicted == (scored.probability > 0.5)).all()
+    assert (scored.flagged == (scored.probability >= 0.2)).all()
 
     train, test = scored[scored.side == "train"], scored[scored.side == "test"]
     formula = test[list(RISK_WEIGHTS)] @ list(RISK_WEIGHTS.values())
@@ -47,7 +48,8 @@ def test_both_remedies_raise_the_recall(spark, sample_dir, tmp_path):
 
     written = {folder.name: pq.read_table(folder).to_pandas() for folder in tmp_path.iterdir()}
     sizes = {"comparison": 3, "class_shares": 2, "out_of_bag": 1, "importances": 3}
-    assert {name: len(rows) for name, rows in written.items()} == sizes | {"confusion_matrices": 12, "class_reports": 15}
+    sizes |= {"confusion_matrices": 12, "class_reports": 15}
+    assert {name: len(rows) for name, rows in written.items()} == sizes
     assert written["importances"].importance.is_monotonic_decreasing
     assert written["class_shares"].row_count.sum() == base.train_rows + base.test_rows
 

@@ -43,7 +43,8 @@ def test_roc_areas_against_all_pairs(spark, data_dir):
             continue
         area = pairwise_auc(rows.rotulo, rows.probabilidade)
         assert exact[model].roc_auc == pytest.approx(area)
-        assert 0 <= estimate.auc_low <= min(area, estimate.roc_auc) <= max(area, estimate.roc_auc) <= estimate.auc_high <= 1
+        assert 0 <= estimate.auc_low <= min(area, estimate.roc_auc)
+        assert max(area, estimate.roc_auc) <= estimate.auc_high <= 1
         close_pairs = (abs(positives[:, None] - negatives) <= 0.001).mean()
         assert estimate.auc_high - estimate.auc_low <= close_pairs + 1e-9
 

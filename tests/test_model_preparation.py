@@ -44,7 +44,8 @@ def test_a_stable_side_survives_the_growth_of_the_table(spark):
 
 
 def test_the_credit_split_is_exact_and_unrelated_to_id_order(spark, data_dir):
-    for _, rows in credit_stratified_split(spark, data_dir).toPandas().sort_values("proposta_id").groupby("inadimplente"):
+    split = credit_stratified_split(spark, data_dir).toPandas().sort_values("proposta_id")
+    for _, rows in split.groupby("inadimplente"):
         tested = (rows.side == "test").to_numpy()
         assert tested.sum() == math.ceil(len(rows) / 5)
         assert abs(tested[: len(rows) // 2].sum() - tested.sum() / 2) <= 2.5 * math.sqrt(tested.sum()) + 1

@@ -37,7 +37,7 @@ def test_dates_of_any_century_can_be_stored_and_keyed(spark):
 
 
 def test_epoch_micros_ignores_the_clock_change_of_the_session(spark):
-    times = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 01:30:00' AS a, TIMESTAMP_NTZ '2026-03-08 03:30:00.000001' AS b")
+    times = spark.sql("SELECT TIMESTAMP_NTZ '2026-03-08 01:30:00' a, TIMESTAMP_NTZ '2026-03-08 03:30:00.000001' b")
     assert times.select(epoch_micros("b") - epoch_micros("a")).first()[0] == 7_200_000_001
 
 

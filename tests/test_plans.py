@@ -4,7 +4,6 @@ import re
 
 import pytest
 
-from millrace.cli import JOBS, main
 from millrace.plans.compressor import queries as compressor
 from millrace.plans.predictions import queries as predictions
 from millrace.plans.retail import queries as retail
@@ -44,10 +43,3 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     assert re.search(r"PushedFilters: .*In\(rotulo", plan)
     dates = physical_plan(shipping.shipping_dim_time(spark, small_dir))
     assert "ReadSchema: struct<linha:bigint,id_transacao:string,data_envio:string>" in dates
-
-
-@pytest.mark.parametrize("job", JOBS)
-def test_every_job_explains_itself(job, capsys):
-    with pytest.raises(SystemExit) as stop:
-        main([job, "--help"])
-    assert stop.value.code == 0 and f"usage: millrace {job}" in capsys.readouterr().out

@@ -84,6 +84,8 @@ WITH_JOINS = [
     shipping.crm_document_normalize,
     shipping.shipments_enriched,
     shipping.shipments_repeat_conflicts,
+    shipping.shipping_row_audit,
+    shipping.status_share_by_month,
     retail.retail_revenue_share,
     retail.retail_orphan_audit,
     predictions.model_threshold_labels,

@@ -106,7 +106,8 @@ def test_a_broken_key_is_named(spark, ids):
 
 
 def test_values_that_fit_are_converted(spark):
-    rows = frame(spark, [("2026-08-01", 3, 1.5, "x"), (None,) * 4], day="string", n="bigint", price="double", more="string")
+    values = [("2026-08-01", 3, 1.5, "x"), (None,) * 4]
+    rows = frame(spark, values, day="string", n="bigint", price="double", more="string")
     declared = {"n": "int", "price": "decimal(10,2)", "day": "date"}
     converted = conform(rows, declared, "sales")
     assert converted.dtypes == list(declared.items())

@@ -51,12 +51,14 @@ def test_a_refresh_replaces_its_months_and_nothing_else(spark, star, tmp_path):
         oltp_itens_pedido=[*SHOP["oltp_itens_pedido"], (14, 4, 8, 5, Decimal(400))],
     )
     run_monthly_refresh(spark, later, star.location, [202602, 202603])
-    assert main(["retail-refresh", "--source", later, "--warehouse", star.location, "--months", "202602", "202603"]) == 0
+    months = ["--months", "202602", "202603"]
+    assert main(["retail-refresh", "--source", later, "--warehouse", star.location, *months]) == 0
 
     assert before and january_files() == before
     assert rows_of(star.read("dim_cliente"), "sk_cliente", "nk_cliente") == [(1, 50), (2, 60), (3, 40)]
     assert rows_of(star.read("dim_tempo"), "sk_tempo") == [(20260109,), (20260203,), (20260301,), (20260331,)]
-    assert rows_of(fact_with_natural_keys(star), "sk_venda", "nk_item", "nk_cliente") == [(1, 11, 50), (2, 13, 60), (3, 14, 40)]
+    keys = rows_of(fact_with_natural_keys(star), "sk_venda", "nk_item", "nk_cliente")
+    assert keys == [(1, 11, 50), (2, 13, 60), (3, 14, 40)]
     assert rows_of(spark.table(f"retail.{FACT}")) == rows_of(star.read(FACT))
 
 

@@ -52,7 +52,8 @@ def paths(tmp_path):
 
 def from_command_line(paths):
     shipments, customers, warehouse = paths
-    return main(["shipping-warehouse", "--shipments-csv", shipments, "--customers-json", customers, "--warehouse", warehouse])
+    sources = ["--shipments-csv", shipments, "--customers-json", customers]
+    return main(["shipping-warehouse", *sources, "--warehouse", warehouse])
 
 
 def test_a_rerun_after_a_stop_leaves_the_expected_star(spark, paths, monkeypatch):

@@ -24,9 +24,10 @@ def checkpoint_dir(spark, monkeypatch):
     configured = spark.conf.get
 
     def name(folder):
-        monkeypatch.setattr(
-            spark.conf, "get", lambda key, *default: folder if key == "spark.checkpoint.dir" else configured(key, *default)
-        )
+        def get(key, *default):
+            return folder if key == "spark.checkpoint.dir" else configured(key, *default)
+
+        monkeypatch.setattr(spark.conf, "get", get)
 
     return name
 
