@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.errors import JobError
 from millrace.functions.dates import months_apart
 from millrace.functions.draws import standard_normal
 
@@ -33,7 +34,7 @@ class Assumptions:
 
     def __post_init__(self) -> None:
         if self.horizon < 1:
-            raise ValueError(f"the horizon must be at least one month, not {self.horizon}")
+            raise JobError(f"the horizon must be at least one month, not {self.horizon}")
 
 
 DEFAULT_ASSUMPTIONS = Assumptions()

@@ -21,6 +21,7 @@ from millrace.operators.splits import DEFAULT_SEED, TEST, Split, on_side
 from millrace.plans.credit.applications import LABEL, read_applications, usable
 from millrace.plans.credit.forests import TrainingSet, out_of_bag_accuracy, ranked_importances
 from millrace.session import run_together
+from millrace.sources.scratch import scratch_scope
 from millrace.sources.tables import write_table, write_tables
 
 _VARIANT = ["variant"]
@@ -41,6 +42,7 @@ def _compare(split: Split, plain: DataFrame, balanced: DataFrame, threshold: flo
     return with_measures(counts).join(roc_auc(tested, _VARIANT).select("variant", "roc_auc"), "variant")
 
 
+@scratch_scope()
 def run_credit_default(
     spark: SparkSession, applications: str, output: str, seed: int = DEFAULT_SEED, threshold: float = LOWERED_THRESHOLD
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from millrace.plans.plant.model import FailureModel
 from millrace.plans.plant.samples import complete, prepare_samples, read_samples
 from millrace.session import run_together
 from millrace.sources.model_store import ModelStore
+from millrace.sources.scratch import scratch_scope
 from millrace.sources.tables import write_table
 
 
@@ -36,6 +37,7 @@ def _write_assessment(split: Split, outcomes: DataFrame, costs: ErrorCosts, outp
     return stored
 
 
+@scratch_scope()
 def run_plant_failure(
     spark: SparkSession,
     samples: str,

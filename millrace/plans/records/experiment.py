@@ -19,7 +19,7 @@ from millrace.plans.records.validation import REQUIRED_COLUMNS, drop_incomplete
 from millrace.sources.files import SharedPath
 from millrace.sources.run_log import RunLog
 from millrace.sources.schemas import TABLES
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import materialize, scratch_scope
 from millrace.sources.tables import read_parquet, small_table
 
 LABEL = "rotulo"
@@ -60,6 +60,7 @@ class ExperimentConfig:
             return cls(settings.get(CLEANING_KEY), settings.get(TRAIN_PERCENT_KEY))
 
 
+@scratch_scope()
 def _train_and_test(records: DataFrame, train_percent: float, seed: int) -> tuple[int, int, int]:
     """The sizes of both sides and the right predictions on the test side. Cells that are no numbers count as 0."""
     # Ids and whole rows repeat, so the split needs an identity of its own, fixed by storing it.

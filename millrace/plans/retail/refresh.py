@@ -21,7 +21,7 @@ from millrace.plans.retail.star import (
     time_dimension,
 )
 from millrace.session import run_together
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import materialize, scratch_scope
 from millrace.sources.warehouse import Warehouse
 
 
@@ -55,6 +55,7 @@ def _add_dates(warehouse: Warehouse, orders: DataFrame) -> None:
         warehouse.append("dim_tempo", new)
 
 
+@scratch_scope()
 def refresh_months(warehouse: Warehouse, tables: Operational, months: list[int]) -> DataFrame:
     """Replace the fact rows of the given months (yyyymm) and return the stored fact.
 

@@ -12,6 +12,7 @@ from millrace.operators.numbering import with_dense_key
 from millrace.plans.retail.operational import Operational
 from millrace.session import run_together
 from millrace.sources.schemas import MONEY
+from millrace.sources.scratch import scratch_scope
 from millrace.sources.warehouse import Warehouse
 
 FACT = "fato_vendas"
@@ -101,6 +102,7 @@ def sales_fact(tables: Operational, customers: DataFrame, products: DataFrame, f
     return with_dense_key(rows, "sk_venda", ["ano_mes", "nk_item"], first_key)
 
 
+@scratch_scope()
 def load_star(warehouse: Warehouse, tables: Operational) -> DataFrame:
     """Create or replace the four tables; returns the stored fact."""
     customers, products, _ = run_together(

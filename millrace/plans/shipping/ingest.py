@@ -13,6 +13,7 @@ from millrace.operators.numbering import with_dense_key
 from millrace.sources.csv_files import read_csv
 from millrace.sources.json_files import read_json_arrays
 from millrace.sources.schemas import TABLES
+from millrace.sources.scratch import scratch_scope
 from millrace.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ def _read_numbering_lines(spark: SparkSession, source: str) -> DataFrame:
     return numbered.selectExpr("*", "1 AS lote").select(*schema)
 
 
+@scratch_scope()
 def ingest_shipments(spark: SparkSession, source: str, target: str, number_lines: bool = False) -> Landed:
     """Store the shipment CSV files at `source` as a table. Only empty cells and non-finite freight become null.
 

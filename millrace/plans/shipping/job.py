@@ -13,7 +13,7 @@ from millrace.plans.shipping.ingest import ingest_customers, ingest_shipments
 from millrace.plans.shipping.reports import write_reports
 from millrace.plans.shipping.star import load_star, shipping_warehouse
 from millrace.session import run_together
-from millrace.sources.scratch import scratch_folder
+from millrace.sources.scratch import scratch_folder, scratch_scope
 from millrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +28,7 @@ class ShippingRun:
     shipments_transformed: int
 
 
+@scratch_scope()
 def rebuild_star(warehouse: Warehouse, raw: DataFrame, crm: DataFrame, exchange_rate: float = USD_TO_BRL) -> int:
     """Clean the raw tables and replace the star with them; returns the number of distinct shipments.
 
@@ -43,6 +44,7 @@ def rebuild_star(warehouse: Warehouse, raw: DataFrame, crm: DataFrame, exchange_
     return transformed
 
 
+@scratch_scope()
 def run_shipping_warehouse(
     spark: SparkSession,
     shipments_csv: str,

@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
+# The JVM interprets a method above this size instead of compiling it. Scanning 40 columns makes one that large.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -29,8 +36,6 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
-
 
 def build_session(name: str = "millrace", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them, only speed."""
@@ -39,18 +44,20 @@ def build_session(name: str = "millrace", settings: Mapping[str, str] | None = N
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get(_SHUFFLE_WIDTH))
+    return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
 @contextmanager
-def using_shuffle_width(spark: SparkSession, width: int) -> Iterator[None]:
-    """Change the session's `shuffle_width` for the length of the block."""
-    usual = shuffle_width(spark)
-    spark.conf.set(_SHUFFLE_WIDTH, width)
+def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of the block."""
+    usual = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_WIDTH, usual)
+        for key, value in usual.items():
+            spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -59,5 +66,5 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     One step's tail then overlaps another's start instead of leaving the cluster idle.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

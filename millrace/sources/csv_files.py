@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.errors import SourceError
+from millrace.sources.csv_records import read_records
 from millrace.sources.files import SharedPath
 from millrace.sources.schemas import Schema, ddl
 
@@ -29,6 +30,10 @@ _RAW_BYTES = "ISO-8859-1"
 _BYTE_ORDER_MARK = "﻿".encode().decode(_RAW_BYTES)
 _LONGEST_HEADER = 2**16
 
+# Splitting files among tasks takes a second pass and a shuffle, which multiplies the work by about this much.
+_COST_OF_SPLITTING = 4
+_SMALLEST_FILE_TO_SPLIT = 2**30
+
 
 def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The header fields and the line ending of the first file that is not empty."""
@@ -41,13 +46,58 @@ def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     raise SourceError("there is no file with a header")
 
 
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether one task would take longer on the largest file than the whole cluster on all of them, split."""
+    sizes = spark.read.format("binaryFile").load(path)
+    total, largest = sizes.selectExpr("sum(length)", "max(if(endswith(path, '.gz'), 0, length))").first()
+    return largest > max(_SMALLEST_FILE_TO_SPLIT, _COST_OF_SPLITTING * total / spark.sparkContext.defaultParallelism)
+
+
+def _cell_names(header: list[str]) -> list[str]:
+    return [f"_{position}" for position in range(len(header))]
+
+
+def _cells_of_whole_files(spark: SparkSession, path: str, header: list[str], line_ending: str) -> DataFrame:
+    return (
+        spark.read.schema(StructType([StructField(field, StringType()) for field in header]))
+        .options(**_STRICT)
+        .csv(path, encoding=_RAW_BYTES, lineSep=line_ending, unescapedQuoteHandling="RAISE_ERROR")
+        .select("*", "_metadata.file_path", F.monotonically_increasing_id())
+        .toDF(*_cell_names(header), "_file", "_position")
+    )
+
+
+def _cells_of_split_files(spark: SparkSession, path: str, names: list[str], line_ending: str) -> DataFrame:
+    text = F.decode(F.col("text").cast("binary"), _RAW_BYTES)
+    if line_ending == "\r\n":
+        text = F.regexp_replace(text, r"\r\z", "")
+    layout = ddl(dict.fromkeys([*_cell_names(names), "_malformed"], "string"))
+    options = {"escape": '"', "unescapedQuoteHandling": "RAISE_ERROR", "columnNameOfCorruptRecord": "_malformed"}
+    as_header = F.array(*(F.expr(f"lower(coalesce({cell}, ''))") for cell in _cell_names(names)))
+    is_row = (
+        F.when(F.isnotnull("_malformed"), F.expr(_failure_sql("a row is malformed")))
+        .when(F.col("is_header") & (as_header != F.lit(names)), F.expr(_failure_sql("the header differs")))
+        .otherwise(~F.col("is_header"))
+    )
+    records = read_records(spark, path).withColumn("text", text).where("text <> ''")
+    return (
+        records.select(F.inline(F.array(F.from_csv("text", layout, options))), "file", "position", "is_header")
+        .withColumnsRenamed({"file": "_file", "position": "_position"})
+        .where(is_row)
+    )
+
+
+def _failure_sql(reason: str) -> str:
+    return f"raise_error(concat(_file, ': {reason}'))"
+
+
 def _typed_cell(raw: str, name: str, data_type: str) -> Column:
     if data_type == "string":
         decoded = f"try_validate_utf8(string(encode({raw}, '{_RAW_BYTES}')))"
         value, expected = f"if(octet_length({raw}) = char_length({raw}), {raw}, {decoded})", "valid UTF-8"
     else:
         value, expected = f"try_cast({raw} AS {data_type})", f"of type {data_type}"
-    failure = f"raise_error(concat(_file, ': a value of {name} is not {expected}'))"
+    failure = _failure_sql(f"a value of {name} is not {expected}")
     return F.expr(f"if({raw} IS NULL, NULL, coalesce({value}, {failure})) AS `{name}`")
 
 
@@ -55,8 +105,8 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, origin: str | None
     """Read the declared columns from CSV files that share one header. Empty cells are null.
 
     Columns are found by name, in any order and case, and further ones are ignored. A missing column
-    raises at once; an undecodable, mistyped or malformed row fails the action that meets it, naming
-    the file. Values may hold line breaks, so Spark reads each file in one task.
+    raises at once; an undecodable, mistyped or malformed row fails the action that meets it. Values may
+    hold line breaks, so each file is read by one task, unless a huge one would hold up all the others.
 
     `origin` names a further column by which the rows sort as they stand in the files.
     """
@@ -65,16 +115,13 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, origin: str | None
     missing = [name for name in schema if name.lower() not in names]
     if missing:
         raise SourceError(f"the header lacks {', '.join(missing)}")
-    cells = (
-        spark.read.schema(StructType([StructField(field, StringType()) for field in header]))
-        .options(**_STRICT)
-        .csv(path, encoding=_RAW_BYTES, lineSep=line_ending, unescapedQuoteHandling="RAISE_ERROR")
-        .select("*", "_metadata.file_path")
-        .toDF(*(f"_{position}" for position in range(len(header))), "_file")
-    )
+    if _is_worth_splitting(spark, path):
+        cells = _cells_of_split_files(spark, path, names, line_ending)
+    else:
+        cells = _cells_of_whole_files(spark, path, header, line_ending)
     columns = [_typed_cell(f"_{names.index(name.lower())}", name, data_type) for name, data_type in schema.items()]
     if origin:
-        columns.append(F.struct("_file", F.monotonically_increasing_id()).alias(origin))
+        columns.append(F.struct("_file", "_position").alias(origin))
     return cells.select(*columns)
 
 

@@ -1,0 +1,54 @@
+"""The records of CSV files that are too large for one task each.
+
+Spark cannot split a file whose values may hold line breaks, since a task would not know whether it starts
+inside quotes. It can split the file into lines, though, and only a line with an odd number of quotes, a
+*switch*, opens or closes such a value. A running count of the switches tells which lines belong together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from millrace.errors import SourceError
+from millrace.sources.scratch import materialize
+
+_BLOCK = ["file", "block"]
+
+
+def _switches_before_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block that a task reads, with the switches in the `earlier` blocks of its file."""
+    blocks = materialize(lines.groupBy(*_BLOCK).agg(F.expr("sum(switch) AS switches")))
+    unclosed = blocks.groupBy("file").agg(F.expr("sum(switches) AS switches")).where("switches % 2 = 1").first()
+    if unclosed:
+        raise SourceError(f"{unclosed.file}: a quote is never closed")
+    return blocks.selectExpr(*_BLOCK, "sum(switches) OVER (PARTITION BY file ORDER BY block) - switches AS earlier")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The `text` of every record, with its `file`, its `position` there and whether it `is_header`."""
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value AS text",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS switch""",
+    )
+    in_block = Window.partitionBy(*_BLOCK).orderBy("position")
+    placed = (
+        lines.withColumns({"so_far": F.sum("switch").over(in_block), "number": F.row_number().over(in_block)})
+        .join(_switches_before_blocks(lines), _BLOCK)
+        .selectExpr("*", "earlier + so_far AS switches", "block = 0 AND number = 1 AS is_header")
+    )
+    is_whole = F.expr("switch = 0 AND switches % 2 = 0")
+    rejoined = (
+        placed.where(~is_whole)
+        .groupBy("file", F.expr("(switches + 1) div 2 AS record"))
+        .agg(
+            F.expr(r"array_join(sort_array(collect_list(struct(position, text))).text, '\n') AS text"),
+            F.expr("min(position) AS position"),
+            F.expr("any(is_header) AS is_header"),
+        )
+        .drop("record")
+    )
+    return placed.where(is_whole).select(*rejoined.columns).union(rejoined)

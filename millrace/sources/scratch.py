@@ -37,7 +37,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes inside the block, so that a stream piles up none."""
+    """Remove the scratch folders made inside the block, so that a stream or a long session piles up none.
+
+    Also a decorator, for functions whose results are all stored elsewhere.
+    """
     made: list[SharedPath] = []
     token = _made_in_scope.set(made)
     try:
