@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
+def thin_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """Drop nearly all copies of a frequent row without a shuffle; at least one row per `identity` stays.
+
+    On a stream, `dropDuplicates` has no map-side step and would send every copy of a row to one task.
+    Only the identities pass through Python, which keeps the first of each among the thousands it gets at once.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(identities: pa.Array) -> pa.Array:
+        first = np.zeros(len(identities), dtype=bool)
+        first[np.unique(identities, return_index=True)[1]] = True
+        return pa.array(first)
+
+    return rows.where(is_first.asNondeterministic()(identity))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames with the same column names."""
     return reduce(DataFrame.unionByName, frames)

@@ -34,7 +34,7 @@ def cost_curve(outcomes: DataFrame, by: Sequence[str] = (), costs: ErrorCosts =
     """Per group and `step`: the `threshold`, the errors `fp` and `fn` of alarming from it upward, and their `cost`.
 
     One pass counts each score under the last step at which it alarms; running sums over that
-    histogram give all thresholds at once.
+    histogram, 101 rows per group however large it is, give all thresholds at once.
     """
     nearest = f"int(rint(score * {LAST_STEP}))"
     last_alarm = F.expr(f"{nearest} - int(score < {nearest} * {_STEP_SIZE}) AS step")

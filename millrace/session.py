@@ -50,14 +50,17 @@ def shuffle_width(spark: SparkSession) -> int:
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change SQL settings of the session for the length of the block."""
-    usual = {key: spark.conf.get(key) for key in settings}
+    usual = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in usual.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import csv
 import uuid
 
@@ -27,7 +28,7 @@ _STRICT = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": F
 # Latin-1 maps bytes to characters one to one. Reading through it keeps invalid UTF-8 detectable,
 # where Spark's own decoding would silently put U+FFFD in its place.
 _RAW_BYTES = "ISO-8859-1"
-_BYTE_ORDER_MARK = "﻿".encode().decode(_RAW_BYTES)
+_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(_RAW_BYTES)
 _LONGEST_HEADER = 2**16
 
 # Splitting files among tasks takes a second pass and a shuffle, which multiplies the work by about this much.

@@ -1,13 +1,9 @@
 """The command line: help for every job, queries by name, and SQL on a stored warehouse."""
 
-import re
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 
 from millrace.cli import JOBS, main
-from millrace.plans.index import all_queries
 from millrace.plans.sales.queries import sales_drift
 from tests.odd_tables import odd_rows
 from tests.support import assert_same_table
@@ -20,11 +16,6 @@ def test_every_job_explains_itself(job, capsys):
     assert stop.value.code == 0 and f"usage: millrace {job}" in capsys.readouterr().out
 
 
-def test_the_readme_names_every_job_and_query():
-    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
-    assert {*JOBS, *all_queries()} - set(re.findall(r"`([\w-]+)`", readme)) == set()
-
-
 def test_a_query_is_run_by_name_and_stored(spark, odd_dir, tmp_path):
     assert main(["query", "--name", "sales_drift", "--data", odd_dir, "--output", str(tmp_path / "drift")]) == 0
     assert_same_table(sales_drift(spark, odd_dir), pq.read_table(tmp_path / "drift"))

@@ -15,7 +15,7 @@ from millrace.sources import csv_files
 from millrace.sources.csv_files import read_written_csv, write_csv
 from millrace.sources.schemas import TABLES
 from tests.odd_tables import TEXTS, odd_rows
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 HEADER = ",".join(TABLES["envios_brutos"]).encode() + b"\n"
 LINE = b"1,1,tx,5,2026-08-01,9.5,ok\n"
@@ -101,6 +101,16 @@ def test_a_bad_csv_file_is_named(spark, tmp_path, content):
         landed(spark, ingest_shipments, tmp_path, {"first.csv": HEADER + LINE, "second.csv": content})
 
 
+@pytest.mark.parametrize(("lines_per_file", "is_split"), [((10, 10, 10), False), ((10, 10, 900), True)])
+def test_files_are_split_only_if_one_would_hold_up_the_others(spark, tmp_path, monkeypatch, lines_per_file, is_split):
+    monkeypatch.setattr(csv_files, "_SMALLEST_FILE_TO_SPLIT", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    for number, lines in enumerate(lines_per_file):
+        (tmp_path / f"{number}.csv").write_bytes(HEADER + LINE * lines)
+    rows = csv_files.read_csv(spark, str(tmp_path), TABLES["envios_brutos"])
+    assert ("Exchange" in physical_plan(rows)) == is_split
+
+
 def test_a_missing_csv_column_is_named(spark, tmp_path):
     with pytest.raises(SourceError, match="lacks id_cliente"):
         landed(spark, ingest_shipments, tmp_path, {"a.csv": HEADER.replace(b"id_cliente,", b"")})

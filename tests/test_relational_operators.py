@@ -12,6 +12,7 @@ from millrace.operators.joins import fits_broadcast, join_dimension, with_repeat
 from millrace.operators.keys import Key, check_keys, require_keys
 from millrace.operators.median import exact_median
 from millrace.operators.numbering import with_dense_key
+from millrace.operators.rows import thin_copies
 from millrace.sources.scratch import materialize
 from tests.support import frame, physical_plan, rows_of
 
@@ -90,6 +91,13 @@ def test_repeat_totals_equal_a_window_without_its_hot_task(skewed_facts):
     assert largest_task_share(totalled) < 0.16
 
 
+def test_thinning_keeps_every_row_once_and_few_of_its_copies(spark):
+    thinned = thin_copies(spark.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1L, id) AS id"), "id")
+    assert "Exchange" not in physical_plan(thinned)
+    rows, distinct = thinned.selectExpr("count(*)", "count(DISTINCT id)").first()
+    assert distinct == 40_001 <= rows < 40_020
+
+
 def test_key_check_lists_the_repeated_values(spark):
     rows = frame(spark, [("a",), ("a",), ("a",), ("",), ("",), ("b",), (None,), (None,)], code="string")
     report = check_keys([Key("codes", "code", rows)])
