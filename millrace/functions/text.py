@@ -52,10 +52,16 @@ def _fold_to_ascii(text: Column) -> Column:
 def standardize(text: Column) -> Column:
     """Repair the encoding, lower-case, decompose (NFKD) and drop everything outside ASCII.
 
-    White space is kept as it is. Text that is ASCII already, the usual case, is only lower-cased.
+    White space is kept as it is. The two usual cases take short cuts: ASCII text is only lower-cased, and text
+    with no more than accented Latin-1 letters, which cannot be misread UTF-8, is only translated.
     """
-    is_ascii = F.octet_length(text) == F.char_length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(_fold_to_ascii(repair_mojibake(text)))
+    to_one, _ = ascii_folding()
+    letters = "".join(each for each in to_one if each.isascii() or "À" <= each <= "ÿ")
+    return (
+        F.when(F.octet_length(text) == F.char_length(text), F.lower(text))
+        .when(text.rlike(rf"\A[\x00-\x7F{letters}]*+\z"), F.translate(text, letters, "".join(map(to_one.get, letters))))
+        .otherwise(_fold_to_ascii(repair_mojibake(text)))
+    )
 
 
 def empty_as_null(text: Column) -> Column:

@@ -63,6 +63,15 @@ def test_standardize_agrees_with_the_unicode_database_on_every_character(spark):
     assert applied(spark, standardize, texts) == ["".join(c for c in text if ord(c) < 128) for text in decomposed]
 
 
+def test_the_short_cuts_agree_with_the_full_rule_on_every_pair_of_latin1_characters(spark):
+    pairs = [chr(first) + chr(second) for first in range(256) for second in range(256)]
+
+    def without_short_cuts(text):
+        return standardize(F.concat(repair_mojibake(text), F.lit("€")))
+
+    assert applied(spark, standardize, pairs) == applied(spark, without_short_cuts, pairs)
+
+
 def test_repair_accepts_exactly_the_valid_utf8_sequences(spark):
     rng = random.Random(1)
     leads = [0x41, 0xC0, 0xC1, 0xC2, 0xDF, 0xE0, 0xE2, 0xED, 0xEF, 0xF0, 0xF4, 0xF5]
