@@ -36,6 +36,8 @@ def boxed(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unboxed(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The columns put away by `boxed` and the results. A result takes the place of a column of the same name."""
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
     results = {name: F.col(name) for name in names} | computed
-    return rows.select(*(columns | {name: column.alias(name) for name, column in results.items()}).values())
+    # Beside the caller's columns, a name inside a lambda could be taken for one of them.
+    both = rows.select("row", *(column.alias(f"result_{name}") for name, column in results.items()))
+    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
+    return both.select(*(columns | {name: F.col(f"result_{name}").alias(name) for name in results}).values())
