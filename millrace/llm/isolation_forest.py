@@ -12,9 +12,15 @@ def mean_path_length(points: int) -> float:
     return 2 * sum(1 / rank for rank in range(2, points + 1))
 
 
+def _kurtosis(points: np.ndarray) -> np.ndarray:
+    squares = (points - points.mean(axis=0)) ** 2
+    return (squares**2).mean(axis=0) / squares.mean(axis=0) ** 2
+
+
 class IsolationForest:
     """Trees grown on `tree_points` rows of `points` each, kept as complete binary trees in arrays.
 
+    A node draws its feature in proportion to kurtosis, which the paper suggests as the sign of one with outliers.
     The root is node 1, and node n has the children 2n and 2n + 1. Below a leaf every point goes left.
     """
 
@@ -35,7 +41,8 @@ class IsolationForest:
         if depth == self._height or not len(varying):
             self._lengths[tree, node << (self._height - depth)] = depth + mean_path_length(len(points))
             return
-        feature = self._features[tree, node] = varying[random.integers(len(varying))]
+        chances = np.cumsum(_kurtosis(points[:, varying]))
+        feature = self._features[tree, node] = varying[np.searchsorted(chances, random.uniform(0, chances[-1]))]
         values = points[:, feature]
         split = self._splits[tree, node] = random.uniform(values.min(), values.max())
         self._grow(tree, 2 * node, points[values <= split], random)
