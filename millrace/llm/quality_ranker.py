@@ -32,10 +32,12 @@ from millrace.sources.scratch import materialize
 from millrace.sources.tables import small_table
 
 _SHARES = WORDING_SHARES + REPETITION_SHARES
+# A statistic enters as one ramp between each two of these values, so that too much and too little can both count.
+_KNOTS = np.array([0, 0.05, 0.1, 0.2, 0.4, 0.7, 1])
+_RAMP_HEIGHT = 2.0
+_RAMPS = len(_SHARES) * (len(_KNOTS) - 1)
 _WORD_BITS = 14
-_FEATURES = len(_SHARES) + 2**_WORD_BITS
-# The few statistics get this much more room under the penalty than the many words.
-_SHARE_SCALE = 4.0
+_FEATURES = _RAMPS + 2**_WORD_BITS
 _PAIRS_PER_TASK = 2_500
 _STRENGTH_BIN = 1e-3
 
@@ -43,16 +45,17 @@ _STRENGTH_BIN = 1e-3
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sparse matrix of a batch as text numbers, feature numbers and values. The words form a unit vector."""
     words = Words.of(texts)
-    shares = _SHARE_SCALE * np.sqrt(rule_shares(rule_counts(texts, words), _SHARES))
-    share_rows, share_features = np.indices(shares.shape).reshape(2, -1)
+    shares = rule_shares(rule_counts(texts, words), _SHARES)
+    ramps = _RAMP_HEIGHT * np.clip((shares[..., None] - _KNOTS[:-1]) / np.diff(_KNOTS), 0, 1)
+    ramp_rows, ramp_features = np.indices((len(texts), _RAMPS)).reshape(2, -1)
     cells = np.sort(words.owners << _WORD_BITS | (words.hashes() >> np.uint64(64 - _WORD_BITS)).astype(np.int64))
     firsts = np.flatnonzero(run_starts(cells))
     word_rows, buckets = np.divmod(cells[firsts], 2**_WORD_BITS)
     frequencies = np.diff(firsts, append=len(cells)) / words.counts[word_rows]
     return (
-        np.concatenate([share_rows, word_rows]),
-        np.concatenate([share_features, buckets + len(_SHARES)]),
-        np.concatenate([shares.ravel(), np.sqrt(frequencies)]),
+        np.concatenate([ramp_rows, word_rows]),
+        np.concatenate([ramp_features, buckets + _RAMPS]),
+        np.concatenate([ramps.ravel(), np.sqrt(frequencies)]),
     )
 
 
