@@ -8,7 +8,6 @@ and of shuffle partitions, never with the rows.
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 from itertools import count
 
@@ -19,7 +18,6 @@ from millrace.functions.draws import draw, uniform
 from millrace.llm.columns import boxed, text_or_empty, unboxed
 from millrace.session import shuffle_width
 from millrace.sources.scratch import materialize
-from millrace.sources.tables import small_table
 
 _SAMPLES_PER_RANGE = 24
 # A range is overfull beyond this many times the size aimed at.
@@ -90,14 +88,11 @@ def _balanced_ranges(places: DataFrame, wanted: float, seed: int) -> tuple[_Spli
 
 def _deal_ranges(ranges: DataFrame, shards: int) -> DataFrame:
     """The `shard` and `first_slot` of every range. It goes to the shard in whose share of the bytes its middle lies."""
-    measured = sorted(ranges.select("range", "rows", "bytes").collect())
-    total, before, filled, dealt = sum(size for _, _, size in measured), 0, Counter(), []
-    for number, rows, size in measured:
-        shard = (2 * before + size) * shards // (2 * total)
-        dealt.append((number, shard, filled[shard]))
-        filled[shard] += rows
-        before += size
-    return small_table(ranges.sparkSession, dealt, {"range": "int", "shard": "int", "first_slot": "long"})
+    together = Window.partitionBy(F.lit(0))
+    middle = F.sum("bytes").over(together.orderBy("range")) - F.col("bytes") / 2
+    dealt = ranges.withColumn("shard", F.floor(middle * shards / F.sum("bytes").over(together)).cast("int"))
+    first_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("range")) - F.col("rows")
+    return dealt.select("range", "shard", first_slot.alias("first_slot"))
 
 
 def assign_shards(
