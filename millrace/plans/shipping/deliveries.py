@@ -10,6 +10,7 @@ from millrace.plans.shipping.cleaning import standardize_shipments
 from millrace.sources.csv_files import read_csv
 from millrace.sources.incremental import IncrementalTable
 from millrace.sources.schemas import TABLES
+from millrace.sources.scratch import scratch_scope
 
 _SCHEMA = {
     "linha": "bigint",
@@ -48,6 +49,7 @@ def merge_delivery(table: IncrementalTable, delivery: int, raw: DataFrame) -> No
     table.add(delivery, _one_row_per_shipment(lines))
 
 
+@scratch_scope()
 def run_delivery_merge(spark: SparkSession, source: str, table: str, delivery: int) -> None:
     """Merge the CSV files of one numbered delivery into the stored shipment table."""
     with explained(f"cannot merge delivery {delivery} from {source}"):

@@ -6,14 +6,17 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.errors import SourceError, explained
 from millrace.functions.numbers import finite
+from millrace.operators.joins import join_dimension
 from millrace.operators.numbering import with_dense_key
+from millrace.plans.shipping.cleaning import keep_first, standardize_shipments
 from millrace.sources.csv_files import read_csv
 from millrace.sources.json_files import read_json_arrays
 from millrace.sources.schemas import TABLES
-from millrace.sources.scratch import scratch_scope
+from millrace.sources.scratch import materialize, scratch_scope
 from millrace.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -35,10 +38,11 @@ def _land(rows: DataFrame, source: str, target: str) -> Landed:
 
 
 def _read_numbering_lines(spark: SparkSession, source: str) -> DataFrame:
-    schema = TABLES["envios_brutos"]
-    exported = {name: data_type for name, data_type in schema.items() if name not in ("linha", "lote")}
-    numbered = with_dense_key(read_csv(spark, source, exported, origin="_origin"), "linha", ["_origin"])
-    return numbered.selectExpr("*", "1 AS lote").select(*schema)
+    """The records of an export without `linha` and `lote`, numbered by `source_file` and from top to bottom."""
+    exported = {name: kind for name, kind in TABLES["envios_brutos"].items() if name not in ("linha", "lote")}
+    file_name = F.url_decode(F.replace(F.substring_index("origin.file", "/", -1), F.lit("+"), F.lit("%2B")))
+    records = read_csv(spark, source, exported, origin="origin").withColumn("source_file", file_name)
+    return with_dense_key(records, "linha", ["source_file", "origin"])
 
 
 @scratch_scope()
@@ -46,17 +50,44 @@ def ingest_shipments(spark: SparkSession, source: str, target: str, number_lines
     """Store the shipment CSV files at `source` as a table. Only empty cells and non-finite freight become null.
 
     With `number_lines`, the files need no `linha` and `lote`: they count as one delivery, whose lines are
-    numbered by file name and then from top to bottom.
+    numbered by file name and then from top to bottom. A bad source leaves an earlier table as it was.
     """
     with explained(f"cannot read shipments from {source}", SourceError):
         if number_lines:
-            rows = _read_numbering_lines(spark, source)
+            rows = _read_numbering_lines(spark, source).withColumn("lote", F.lit(1)).select(*TABLES["envios_brutos"])
         else:
             rows = read_csv(spark, source, TABLES["envios_brutos"])
         return _land(rows.withColumn("valor_frete_usd", finite("valor_frete_usd")), source, target)
 
 
+@scratch_scope()
+def ingest_unnumbered_shipments(spark: SparkSession, source: str, target: str) -> Landed:
+    """Store a five-column shipment export with each record's number, file and position, and whether it is `kept`.
+
+    Records are numbered by file name and then from top to bottom. Of each shipment, compared by its standardized
+    id, the first record is kept. A bad source leaves an earlier table as it was.
+    """
+    with explained(f"cannot read shipments from {source}", SourceError):
+        numbered = _read_numbering_lines(spark, source).withColumn("origin", F.col("origin.file"))
+        file_starts = materialize(numbered.groupBy("origin").agg(F.min("linha").alias("first_of_file")))
+        firsts = keep_first(standardize_shipments(numbered)).selectExpr("linha", "true AS is_first")
+        rows = join_dimension(numbered, file_starts, "origin", spread_by="linha").join(firsts, "linha", "left")
+        described = rows.select(
+            "linha",
+            "source_file",
+            F.expr("linha - first_of_file + 1 AS position"),
+            "id_transacao",
+            "id_cliente",
+            "data_envio",
+            finite("valor_frete_usd").alias("valor_frete_usd"),
+            "status_entrega",
+            F.isnotnull("is_first").alias("kept"),
+        )
+        return _land(described, source, target)
+
+
+@scratch_scope()
 def ingest_customers(spark: SparkSession, source: str, target: str) -> Landed:
-    """Store the CRM's JSON arrays at `source` as a table, every value as it is."""
+    """Store the CRM's JSON arrays at `source` as a table, every value as it is. A bad source changes no table."""
     with explained(f"cannot read customers from {source}", SourceError):
         return _land(read_json_arrays(spark, source, TABLES["clientes_crm"]), source, target)

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-import codecs
-import csv
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.errors import SourceError
-from millrace.sources.csv_records import read_records
-from millrace.sources.files import SharedPath
 from millrace.sources.schemas import Schema, ddl
+from millrace.sources.scratch import materialize
+from millrace.sources.text_records import failure, outcome, read_records
 
 # RFC 4180: quotes are doubled, and white space belongs to the value.
 _DIALECT = {
@@ -25,105 +23,82 @@ _DIALECT = {
 }
 _STRICT = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
-# Latin-1 maps bytes to characters one to one. Reading through it keeps invalid UTF-8 detectable,
-# where Spark's own decoding would silently put U+FFFD in its place.
-_RAW_BYTES = "ISO-8859-1"
-_BYTE_ORDER_MARK = codecs.BOM_UTF8.decode(_RAW_BYTES)
-_LONGEST_HEADER = 2**16
+# A cell is quoted if it starts with a quote. In any other cell, a quote is plain text.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_CELL = f'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_ENDS_OPEN = rf'(?:{_CELL},)*+"{_QUOTED_TEXT}\z'
 
-# Splitting files among tasks takes a second pass and a shuffle, which multiplies the work by about this much.
-_COST_OF_SPLITTING = 4
-_SMALLEST_FILE_TO_SPLIT = 2**30
 
+def _with_effect(lines: DataFrame) -> DataFrame:
+    """Whether a line opens a quoted value that goes on, and whether it could be the last line of such a record."""
+    text = F.col("text")
+    opens, closes = text.rlike(rf"\A{_ENDS_OPEN}"), text.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_CELL})*+\r?\z')
+    marked = lines.withColumns({"opens": text.contains('"') & opens, "closes": text.contains('"') & closes})
+    opened, closed = F.col("opens").cast("int"), F.col("closes").cast("int")
+    effect = F.array(outcome(opened, opened), outcome(1 - closed, -closed))
+    return marked.withColumn("effect", F.when(opened + closed > 0, effect))
 
-def _first_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The header fields and the line ending of the first file that is not empty."""
-    for file in sorted(spark.read.text(path).inputFiles()):
-        start = SharedPath.from_uri(spark, file).read_bytes(_LONGEST_HEADER)
-        if start:
-            line = start.decode(_RAW_BYTES).partition("\n")[0]
-            fields = next(csv.reader([line.partition("\r")[0]]), [])
-            return fields, "\r\n" if line.endswith("\r") else "\n"
-    raise SourceError("there is no file with a header")
 
+def _without_line_ending(name: str) -> Column:
+    """The carriage return belongs to the line ending in a file whose header ends in one."""
+    return F.expr(rf"if(crlf AND endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether one task would take longer on the largest file than the whole cluster on all of them, split."""
-    sizes = spark.read.format("binaryFile").load(path)
-    total, largest = sizes.selectExpr("sum(length)", "max(if(endswith(path, '.gz'), 0, length))").first()
-    return largest > max(_SMALLEST_FILE_TO_SPLIT, _COST_OF_SPLITTING * total / spark.sparkContext.defaultParallelism)
 
+def _cells(record: Column) -> Column:
+    """The cells of a record with their quotes, or null if it is malformed."""
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_CELL}),"))
+    is_sound = record.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+    return F.when(~record.contains('"'), F.split(record, ",")).when(is_sound, cells)
 
-def _cell_names(header: list[str]) -> list[str]:
-    return [f"_{position}" for position in range(len(header))]
 
+def _unquoted(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
-def _cells_of_whole_files(spark: SparkSession, path: str, header: list[str], line_ending: str) -> DataFrame:
-    return (
-        spark.read.schema(StructType([StructField(field, StringType()) for field in header]))
-        .options(**_STRICT)
-        .csv(path, encoding=_RAW_BYTES, lineSep=line_ending, unescapedQuoteHandling="RAISE_ERROR")
-        .select("*", "_metadata.file_path", F.monotonically_increasing_id())
-        .toDF(*_cell_names(header), "_file", "_position")
-    )
 
-
-def _cells_of_split_files(spark: SparkSession, path: str, names: list[str], line_ending: str) -> DataFrame:
-    text = F.decode(F.col("text").cast("binary"), _RAW_BYTES)
-    if line_ending == "\r\n":
-        text = F.regexp_replace(text, r"\r\z", "")
-    layout = ddl(dict.fromkeys([*_cell_names(names), "_malformed"], "string"))
-    options = {"escape": '"', "unescapedQuoteHandling": "RAISE_ERROR", "columnNameOfCorruptRecord": "_malformed"}
-    as_header = F.array(*(F.expr(f"lower(coalesce({cell}, ''))") for cell in _cell_names(names)))
-    is_row = (
-        F.when(F.isnotnull("_malformed"), F.expr(_failure_sql("a row is malformed")))
-        .when(F.col("is_header") & (as_header != F.lit(names)), F.expr(_failure_sql("the header differs")))
-        .otherwise(~F.col("is_header"))
-    )
-    records = read_records(spark, path).withColumn("text", text).where("text <> ''")
-    return (
-        records.select(F.inline(F.array(F.from_csv("text", layout, options))), "file", "position", "is_header")
-        .withColumnsRenamed({"file": "_file", "position": "_position"})
-        .where(is_row)
-    )
+def _layouts(files: DataFrame, schema: Schema) -> DataFrame:
+    """From each file's header: its line ending, its `width`, and the `places` of the declared columns from 1."""
+    names = F.transform(_cells(_without_line_ending("opening")), lambda cell: F.lower(_unquoted(cell)))
+    headers = files.withColumn("crlf", F.col("opening").endswith("\r")).withColumn("names", names)
+    places = F.array(*(F.zeroifnull(F.array_position("names", name.lower())).cast("int") for name in schema))
+    layouts = materialize(headers.select("file", "crlf", F.size("names").alias("width"), places.alias("places")))
+    if faulty := layouts.where("array_contains(places, 0)").first():
+        missing = [name for name, place in zip(schema, faulty.places) if not place]
+        raise SourceError(f"{faulty.file}: the header lacks {', '.join(missing)}")
+    return layouts
 
 
-def _failure_sql(reason: str) -> str:
-    return f"raise_error(concat(_file, ': {reason}'))"
+def _typed(cell: Column, name: str, data_type: str) -> Column:
+    value = F.coalesce(cell.try_cast(data_type), failure(f"a value of {name} is not of type {data_type}"))
+    return F.when(cell != "", value).alias(name)
 
 
-def _typed_cell(raw: str, name: str, data_type: str) -> Column:
-    if data_type == "string":
-        decoded = f"try_validate_utf8(string(encode({raw}, '{_RAW_BYTES}')))"
-        value, expected = f"if(octet_length({raw}) = char_length({raw}), {raw}, {decoded})", "valid UTF-8"
-    else:
-        value, expected = f"try_cast({raw} AS {data_type})", f"of type {data_type}"
-    failure = _failure_sql(f"a value of {name} is not {expected}")
-    return F.expr(f"if({raw} IS NULL, NULL, coalesce({value}, {failure})) AS `{name}`")
+def _parse(schema: Schema, origin: str | None, records: DataFrame, files: DataFrame) -> DataFrame:
+    rows = records.join(_layouts(files, schema), "file").withColumn("text", _without_line_ending("text"))
+    cells = F.when(F.is_valid_utf8("text"), _cells(F.col("text"))).otherwise(failure("a row is not valid UTF-8"))
+    checked = F.when(F.size("cells") == F.col("width"), F.col("cells")).otherwise(failure("a row is malformed"))
+    chosen = {f"_{slot}": F.expr(f"element_at(cells, places[{slot}])") for slot in range(len(schema))}
+    place = [F.struct("file", "number").alias(origin)] if origin else []
+    return (
+        rows.where("number > 1 AND text != ''")
+        .withColumn("cells", cells)
+        .withColumn("cells", checked)
+        .withColumns(chosen)
+        .withColumns({cell: _unquoted(F.col(cell)) for cell in chosen})
+        .select(*(_typed(F.col(cell), *column) for cell, column in zip(chosen, schema.items())), *place)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, origin: str | None = None) -> DataFrame:
-    """Read the declared columns from CSV files that share one header. Empty cells are null.
+    """Read the declared columns from CSV files into a scratch table. Empty cells are null; empty lines are skipped.
 
-    Columns are found by name, in any order and case, and further ones are ignored. A missing column
-    raises at once; an undecodable, mistyped or malformed row fails the action that meets it. Values may
-    hold line breaks, so each file is read by one task, unless a huge one would hold up all the others.
+    Every file has its own header, line ending (LF or CRLF) and byte order mark. Columns are found by name, in any
+    order and case, and further ones are ignored. An empty file, a missing column, a quote that is never closed and an
+    undecodable, mistyped or malformed row each fail with the name of the file. Files of any size are read alike.
 
-    `origin` names a further column by which the rows sort as they stand in the files.
+    `origin` names a further column, a struct of the row's `file` and the `number` of its first line there.
     """
-    header, line_ending = _first_header(spark, path)
-    names = [field.removeprefix(_BYTE_ORDER_MARK).strip('"').lower() for field in header]
-    missing = [name for name in schema if name.lower() not in names]
-    if missing:
-        raise SourceError(f"the header lacks {', '.join(missing)}")
-    if _is_worth_splitting(spark, path):
-        cells = _cells_of_split_files(spark, path, names, line_ending)
-    else:
-        cells = _cells_of_whole_files(spark, path, header, line_ending)
-    columns = [_typed_cell(f"_{names.index(name.lower())}", name, data_type) for name, data_type in schema.items()]
-    if origin:
-        columns.append(F.struct("_file", "_position").alias(origin))
-    return cells.select(*columns)
+    return read_records(spark, path, "\n", _with_effect, partial(_parse, schema, origin))
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

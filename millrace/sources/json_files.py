@@ -1,19 +1,65 @@
-"""JSON exports that hold one top-level array of objects per file."""
+"""JSON exports that hold one top-level array of objects per file.
+
+A file is cut at every closing brace, so that an array of any size and layout is read by many tasks and none of them
+holds more than one element at a time.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import codecs
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.errors import SourceError
 from millrace.sources.schemas import Schema, ddl
+from millrace.sources.text_records import failure, outcome, read_records
+
+_SPACE = r"[ \t\r\n]*+"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_malformed"}
+# The endings of the files that Spark decompresses as it reads them.
+_COMPRESSED = r"\.(bz2|deflate|gz|lz4|snappy|zstd?)$"
+
+
+def _with_effect(pieces: DataFrame) -> DataFrame:
+    """How each piece and the brace after it change the depth of objects. Braces inside strings do not count."""
+    reduced = pieces.withColumn("signs", F.regexp_replace("text", r'(?s)(?:[^"{\\]++|\\.?)++', ""))
+    counted = reduced.withColumns(
+        {
+            "braces": F.length(F.replace("signs", F.lit('"'))),
+            "unquoted": F.length(F.regexp_replace("signs", '"[^"]*+"?', "")),
+        }
+    )
+    odd = (F.length("signs") - F.col("braces")) % 2
+    from_outside = outcome(odd, F.col("unquoted") - (1 - odd))
+    from_inside = outcome(1 - odd, F.col("braces") - F.col("unquoted") - odd)
+    return counted.withColumn("effect", F.array(from_outside, from_inside))
+
+
+def _parse(schema: Schema, records: DataFrame, files: DataFrame) -> DataFrame:
+    text, is_first, is_last = F.col("text"), F.col("number") == 1, F.col("number") == F.col("pieces")
+
+    def starts(if_first: str, otherwise: str) -> Column:
+        return F.when(is_first, text.rlike(rf"\A{_SPACE}{if_first}")).otherwise(text.rlike(rf"\A{_SPACE}{otherwise}"))
+
+    # Only the size of a file tells whether a brace follows its last piece.
+    unread = F.col("file_size") - F.col("bytes") - F.col("pieces")
+    ends_in_brace = unread.isin(0, len(codecs.BOM_UTF8)) & ~F.col("file").rlike(_COMPRESSED)
+    is_element = (
+        F.when(is_last & starts(rf"\[{_SPACE}]{_SPACE}\z", rf"]{_SPACE}\z") & ~ends_in_brace, False)
+        .when(~is_last & starts(rf"\[{_SPACE}\{{", rf",{_SPACE}\{{") & F.is_valid_utf8(text), True)
+        .otherwise(failure("it is not exactly one UTF-8 array of objects"))
+    )
+    element = F.concat(F.substr(text, F.instr(text, "{")), F.lit("}"))
+    parsed = F.from_json(element, ddl({**schema, "_malformed": "string"}), _STRICT)
+    elements = records.join(files.drop("opening"), "file").where(is_element)
+    is_sound = F.when(F.isnull("_malformed"), True).otherwise(failure("an element is malformed or mistyped"))
+    return elements.select("file", F.inline(F.array(parsed))).where(is_sound).select(*schema)
 
 
 def read_json_arrays(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """One row per array element; an absent member is null, and a malformed file fails the action.
+    """Read one row per array element into a scratch table; an absent member is null.
 
-    An array cannot be split, so the read is as parallel as the export has files.
+    A file must hold exactly one array of objects and nothing else but white space. Any other fails by name.
     """
-    rows = spark.read.schema(ddl(schema)).json(path, multiLine=True, mode="FAILFAST")
-    if not rows.inputFiles():
-        raise SourceError("there is no file")
-    return rows
+    return read_records(spark, path, "}", _with_effect, partial(_parse, schema))

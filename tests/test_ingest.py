@@ -4,28 +4,26 @@ import csv
 import gzip
 import json
 import math
+import random
 from functools import partial
 
 import pytest
 
 from millrace.errors import SourceError
-from millrace.plans.shipping.ingest import ingest_customers, ingest_shipments
+from millrace.plans.shipping.ingest import ingest_customers, ingest_shipments, ingest_unnumbered_shipments
 from millrace.session import using_settings
-from millrace.sources import csv_files
 from millrace.sources.csv_files import read_written_csv, write_csv
 from millrace.sources.schemas import TABLES
 from tests.odd_tables import TEXTS, odd_rows
-from tests.support import frame, physical_plan, rows_of
+from tests.support import frame, rows_of
 
 HEADER = ",".join(TABLES["envios_brutos"]).encode() + b"\n"
 LINE = b"1,1,tx,5,2026-08-01,9.5,ok\n"
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def csv_reading(request, spark, monkeypatch):
-    """Also read every CSV file as if it were huge, in blocks that end in the middle of values."""
-    if request.param == "split files":
-        monkeypatch.setattr(csv_files, "_is_worth_splitting", lambda *_: True)
+@pytest.fixture(autouse=True)
+def small_blocks(spark):
+    """Read every file as if it were huge, in blocks that end in the middle of values."""
     with using_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_500}):
         yield
 
@@ -39,7 +37,6 @@ def landed(spark, ingest, tmp_path, files):
 
 
 @pytest.mark.parametrize("line_ending", ["\n", "\r\n"])
-@pytest.mark.usefixtures("csv_reading")
 def test_csv_from_another_writer_is_landed_unaltered(spark, tmp_path, line_ending):
     rows = odd_rows("envios_brutos")
     for part in range(3):
@@ -54,7 +51,6 @@ def test_csv_from_another_writer_is_landed_unaltered(spark, tmp_path, line_endin
     assert rows_of(result.rows) == sorted(tuple(map(expected, row)) for row in rows)
 
 
-@pytest.mark.usefixtures("csv_reading")
 def test_a_value_of_many_lines_that_look_like_rows_stays_one_value(spark, tmp_path):
     note = LINE * 400 + b'\n""quoted""\n'
     content = HEADER + b'2,1,tx,5,,,"' + note + b'"\n3,1,"a\nb",5,,,"c\nd"\n' + LINE
@@ -66,14 +62,12 @@ def test_a_value_of_many_lines_that_look_like_rows_stays_one_value(spark, tmp_pa
     ]
 
 
-@pytest.mark.usefixtures("csv_reading")
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     text = "﻿Status_Entrega,note,LOTE,linha,ID_Transacao,id_cliente,data_envio,valor_frete_usd\né,x,2,1,t,3,d,4\n"
-    result = landed(spark, ingest_shipments, tmp_path, {"a.csv": b"", "b.csv.gz": gzip.compress(text.encode())})
+    result = landed(spark, ingest_shipments, tmp_path, {"a.csv": HEADER, "b.csv.gz": gzip.compress(text.encode())})
     assert rows_of(result.rows) == [(1, 2, "t", 3, "d", 4.0, "é")]
 
 
-@pytest.mark.usefixtures("csv_reading")
 def test_an_export_without_line_numbers_is_numbered_by_file_and_position(spark, tmp_path):
     header = "ID_Transacao,ID_Cliente,Data_Envio,Valor_Frete_USD,Status_Entrega\n"
     ids = {"b.csv": "zyx", "a.csv": "nm"}
@@ -92,23 +86,55 @@ def test_an_export_without_line_numbers_is_numbered_by_file_and_position(spark,
         HEADER + b"2,1,tx,5,2026-08-01,9.5,ok,extra\n",
         HEADER + b'2,1,"t"x",5,2026-08-01,9.5,ok\n',
         HEADER.replace(b"lote", b"other") + LINE,
+        HEADER + LINE + b'2,1,tx,5,2026-08-01,9.5,"ok\n' + LINE + LINE,
+        b"",
     ],
-    ids=["undecodable", "mistyped", "short row", "long row", "stray quote", "other header"],
+    ids=["undecodable", "mistyped", "short row", "long row", "stray quote", "other header", "open quote", "empty"],
 )
-@pytest.mark.usefixtures("csv_reading")
 def test_a_bad_csv_file_is_named(spark, tmp_path, content):
     with pytest.raises(SourceError, match=r"(?s)cannot read shipments from .*second\.csv"):
         landed(spark, ingest_shipments, tmp_path, {"first.csv": HEADER + LINE, "second.csv": content})
 
 
-@pytest.mark.parametrize(("lines_per_file", "is_split"), [((10, 10, 10), False), ((10, 10, 900), True)])
-def test_files_are_split_only_if_one_would_hold_up_the_others(spark, tmp_path, monkeypatch, lines_per_file, is_split):
-    monkeypatch.setattr(csv_files, "_SMALLEST_FILE_TO_SPLIT", 0)
-    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
-    for number, lines in enumerate(lines_per_file):
-        (tmp_path / f"{number}.csv").write_bytes(HEADER + LINE * lines)
-    rows = csv_files.read_csv(spark, str(tmp_path), TABLES["envios_brutos"])
-    assert ("Exchange" in physical_plan(rows)) == is_split
+def test_every_file_has_its_own_line_ending_and_byte_order_mark_and_inches_are_text(spark, tmp_path):
+    files = {
+        "a.csv": (HEADER + b'1,1,tx,5,,,caixa 12" ok\n2,1,tx,5,,,tubo 3"\n').replace(b"\n", b"\r\n"),
+        "b.csv": b"\xef\xbb\xbf" + HEADER + b'3,1,t"x,5,,,"a\r\nb"\n\n4,1,tx,5,,,""""',
+    }
+    expected = [(1, 'caixa 12" ok'), (2, 'tubo 3"'), (3, "a\r\nb"), (4, '"')]
+    assert rows_of(landed(spark, ingest_shipments, tmp_path, files).rows, "linha", "status_entrega") == expected
+
+
+def test_the_first_record_of_each_shipment_is_found_in_files_of_many_blocks(spark, tmp_path):
+    rng, files, expected, seen = random.Random(7), {}, [], set()
+
+    def cell(text):
+        is_plain = not text.startswith('"') and not set(text) & set(",\r\n")
+        return text if is_plain else '"' + text.replace('"', '""') + '"'
+
+    for name in ("envios 1+1.csv", "envios_10.csv", "envios_2.csv"):
+        files[name] = b"ID_Transacao,ID_Cliente,Data_Envio,Valor_Frete_USD,Status_Entrega\n"
+        for position in range(1, 401):
+            shipment = rng.choice(["", f"tx{rng.randrange(500)}", f"TX{rng.randrange(500)}"])
+            date, status = ("".join(rng.choices('a""",\n\n\r', k=rng.randrange(6))) for _ in range(2))
+            files[name] += f"{shipment},,{cell(date)},,{cell(status)}\n".encode()
+            values = (shipment or None, None, date or None, None, status or None)
+            expected.append((len(expected) + 1, name, position, *values, shipment.lower() not in seen))
+            seen.add(shipment.lower())
+    assert rows_of(landed(spark, ingest_unnumbered_shipments, tmp_path, files).rows) == expected
+
+
+@pytest.mark.parametrize(
+    ("ingest", "content"),
+    [(ingest_shipments, HEADER + LINE), (ingest_unnumbered_shipments, HEADER + LINE), (ingest_customers, b"[{}]")],
+    ids=["csv", "unnumbered csv", "json"],
+)
+def test_a_failed_ingest_leaves_the_earlier_table(spark, tmp_path, ingest, content):
+    before = rows_of(landed(spark, ingest, tmp_path, {"export": content}).rows)
+    (tmp_path / "daily export" / "export").write_bytes(content + b"rubbish")
+    with pytest.raises(SourceError):
+        ingest(spark, str(tmp_path / "daily export"), str(tmp_path / "table"))
+    assert len(before) == 1 and rows_of(spark.read.parquet(str(tmp_path / "table"))) == before
 
 
 def test_a_missing_csv_column_is_named(spark, tmp_path):
@@ -137,14 +163,34 @@ def test_json_arrays_are_landed_unaltered(spark, tmp_path):
     assert (rows_of(result.rows), result.row_count) == (sorted(rows), len(rows))
 
 
-@pytest.mark.parametrize(
-    "content",
-    [b'[{"cliente_id": 1}, {"clie', b'[{"cliente_id": "one"}]', b'[{"nome_completo": "caf\xe9"}]', b"[1, 2]"],
-    ids=["cut off", "mistyped", "undecodable", "no objects"],
-)
+def test_one_array_on_one_line_is_read_by_many_tasks(spark, tmp_path):
+    rng = random.Random(8)
+    names = ["".join(rng.choices('a}}{]["\\,:', k=rng.randrange(8))) for _ in range(400)] + ["}" * 4_000]
+    extras = [{}, {"address": {"city": {"name": "}"}, "phones": [{}, {"a": 1}]}}]
+    elements = [{**rng.choice(extras), "cliente_id": key, "nome_completo": name} for key, name in enumerate(names)]
+    result = landed(spark, ingest_customers, tmp_path, {"all.json": b"\xef\xbb\xbf" + json.dumps(elements).encode()})
+    assert rows_of(result.rows, "cliente_id", "nome_completo") == list(enumerate(names))
+    assert len(result.rows.inputFiles()) > 10
+
+
+BAD_JSON = {
+    "cut off": b'[{"cliente_id": 1}, {"clie',
+    "cut off between elements": b'[{"cliente_id": 1}',
+    "mistyped": b'[{"cliente_id": "one"}]',
+    "undecodable": b'[{"nome_completo": "caf\xe9"}]',
+    "no objects": b"[1, 2]",
+    "trailing text": b'[{"cliente_id":1}],{"cliente_id":2}]',
+    "trailing brace": b'[{"cliente_id":1}]}',
+    "two arrays": b'[{"cliente_id":1}]\n[{"cliente_id":2}]',
+    "bare objects": b'{"cliente_id":1}\n{"cliente_id":2}\n{"cliente_id":3}\n',
+    "empty": b"",
+}
+
+
+@pytest.mark.parametrize("content", BAD_JSON.values(), ids=BAD_JSON)
 def test_a_bad_json_file_is_named(spark, tmp_path, content):
     with pytest.raises(SourceError, match=r"(?s)cannot read customers from .*broken\.json"):
-        landed(spark, ingest_customers, tmp_path, {"broken.json": content})
+        landed(spark, ingest_customers, tmp_path, {"good.json": b'[{"cliente_id": 9}]', "broken.json": content})
 
 
 def test_written_csv_keeps_null_and_empty_text_apart(spark, tmp_path):
