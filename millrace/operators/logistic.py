@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import finite_sql, logistic
+from millrace.sources.scratch import materialize
 
 _MOST_STEPS = 100
 _NEGLIGIBLE_GAIN = 1e-16
@@ -48,7 +49,8 @@ class _Likelihood:
 
     def __init__(self, rows: DataFrame, label: str, features: list[str]):
         # With the features of positives negated, every row's loss is the same function of its sum.
-        self._rows = rows.selectExpr(*(f"double({name}) * (1 - 2 * {label}) AS {name}" for name in features))
+        signed = (f"double({name}) * (1 - 2 * {label}) AS {name}" for name in features)
+        self._rows = materialize(rows.selectExpr(*signed))
         self._features = features
 
     def _sum(self, weights: np.ndarray) -> str:

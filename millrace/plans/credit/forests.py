@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.cell_forest import CellForest, Cells, count_cells, fit_cell_forest
-from millrace.operators.classes import balanced_weights, require_both_classes
-from millrace.operators.forest import ForestShape
-from millrace.operators.splits import DEFAULT_SEED, TEST, TRAIN, Split, stratified_split
+from millrace.functions.draws import draw
+from millrace.operators.classes import balanced_weight, require_both_classes
+from millrace.operators.forest import Forest, ForestShape, column_features, fit_forest
+from millrace.operators.metrics import LIKELIER_CLASS, as_outcomes
+from millrace.operators.splits import DEFAULT_SEED, TEST, TRAIN, Split, on_side, stratified_split
 from millrace.plans.credit.applications import FEATURES, IDENTITY, LABEL, complete, usable
+from millrace.session import run_together
+from millrace.sources.scratch import materialize
 from millrace.sources.tables import small_table
 
 FOREST = ForestShape(trees=200, depth=8)
+FOLDS = 3
+
+_FEATURES = column_features(FEATURES)
+_IS_RIGHT = f"int({LIKELIER_CLASS}) = {LABEL}"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The complete applications with their `side`, counted once for any number of forests."""
+    """The complete applications with their `side`."""
 
     rows: DataFrame
     split: Split
-    cells: Cells
     seed: int
 
     @classmethod
@@ -31,16 +38,43 @@ class TrainingSet:
         """Split 80 to 20 within each class; raises `ModelError` if the train side lacks a class."""
         split = stratified_split(usable(applications), IDENTITY, F.col(LABEL), seed)
         require_both_classes(split.train_sizes, "the train side of the credit applications")
-        rows = complete(applications).withColumn("side", split.side)
-        return cls(rows, split, count_cells(rows, FEATURES, LABEL, IDENTITY, FOREST.bins, seed), seed)
+        return cls(complete(applications).withColumn("side", split.side), split, seed)
+
+    def fit(self, balanced: bool = False) -> Forest:
+        """Fit a forest on all rows of the train side; if `balanced`, defaults weigh as much in total as the rest."""
+        return self._fit_on(on_side(self.rows, TRAIN), self.split.train_rows, balanced)
+
+    def test_outcomes(self, forest: Forest) -> DataFrame:
+        """The scores of the test side, stored so that several measures share one run of the forest."""
+        return as_outcomes(materialize(score(forest, on_side(self.rows, TEST)).select(LABEL, "probability")), LABEL)
+
+    def right_out_of_fold(self) -> int:
+        """How many train applications are predicted right by the forest refitted without their fold."""
+        train, fold = on_side(self.rows, TRAIN), F.pmod(draw(self.seed, "fold", IDENTITY), F.lit(FOLDS))
+        sizes = dict(train.groupBy(fold).count().collect())
+
+        def right_in(number: int) -> int:
+            # A handful of rows may all lie in one fold, which leaves nothing to predict them from.
+            if not (others := self.split.train_rows - sizes[number]):
+                return 0
+            forest = self._fit_on(train.where(fold != number), others)
+            return as_outcomes(score(forest, train.where(fold == number)), LABEL).where(_IS_RIGHT).count()
 
-    def fit(self, balanced: bool = False) -> CellForest:
-        """Fit a forest on the train side; if `balanced`, defaults weigh as much in total as the rest."""
-        weights = balanced_weights(self.split.train_sizes) if balanced else None
-        return fit_cell_forest(self.cells, FOREST, self.seed, weights)
+        return sum(run_together(train.sparkSession, *(partial(right_in, number) for number in sizes)))
 
+    def _fit_on(self, rows: DataFrame, count: int, balanced: bool = False) -> Forest:
+        weight = balanced_weight(LABEL, self.split.train_sizes) if balanced else None
+        return fit_forest(
+            rows, _FEATURES, LABEL, FOREST, seed=self.seed, identity=[IDENTITY], row_count=count, weight=weight
+        )
 
-def ranked_importances(data: TrainingSet, forest: CellForest) -> DataFrame:
+
+def score(forest: Forest, applications: DataFrame) -> DataFrame:
+    """Add the `probability` of default to complete applications."""
+    return forest.score(applications, _FEATURES)
+
+
+def ranked_importances(data: TrainingSet, forest: Forest) -> DataFrame:
     """The features by descending importance, ties by name."""
     ranked = sorted(forest.importances().items(), key=lambda feature: (-feature[1], feature[0]))
     return small_table(
@@ -50,18 +84,17 @@ def ranked_importances(data: TrainingSet, forest: CellForest) -> DataFrame:
     )
 
 
-def out_of_bag_accuracy(split: Split, outcomes: DataFrame) -> DataFrame:
-    """One row: accuracy on the train side by trees that never saw the row, beside the baseline and the test side."""
-
-    def right(side: str, score: str) -> str:
-        return f"sum(if({score} > 0.5, positives, negatives)) FILTER (WHERE side = '{side}')"
+def accuracy_estimate(split: Split, right_out_of_fold: int, test_outcomes: DataFrame) -> DataFrame:
+    """One row: accuracy on the train side by trees that never saw the row, beside the baseline and the test side.
 
-    return outcomes.selectExpr(
-        "'out_of_bag' AS method",
+    Spark does not tell which rows a tree has drawn, so the estimate is by folds and not out of bag.
+    """
+    return test_outcomes.selectExpr(
+        "'k_fold' AS method",
         f"{split.train_rows}L AS train_rows",
         f"{split.test_rows}L AS test_rows",
-        f"{right(TRAIN, 'out_of_bag_score')} AS correct",
-        f"{right(TRAIN, 'out_of_bag_score')} / {split.train_rows} AS accuracy",
+        f"{right_out_of_fold}L AS correct",
+        f"{right_out_of_fold} / {split.train_rows} AS accuracy",
         f"{max(split.train_sizes.values())} / {split.train_rows} AS baseline_accuracy",
-        f"{right(TEST, 'score')} / {split.test_rows} AS test_accuracy",
+        f"count_if({_IS_RIGHT}) / {split.test_rows} AS test_accuracy",
     )

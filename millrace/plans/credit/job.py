@@ -17,9 +17,9 @@ from millrace.operators.metrics import (
 )
 from millrace.operators.roc import roc_auc
 from millrace.operators.rows import union_all
-from millrace.operators.splits import DEFAULT_SEED, TEST, Split, on_side
+from millrace.operators.splits import DEFAULT_SEED, Split
 from millrace.plans.credit.applications import LABEL, read_applications, usable
-from millrace.plans.credit.forests import TrainingSet, out_of_bag_accuracy, ranked_importances
+from millrace.plans.credit.forests import TrainingSet, accuracy_estimate, ranked_importances
 from millrace.session import run_together
 from millrace.sources.scratch import scratch_scope
 from millrace.sources.tables import write_table, write_tables
@@ -28,9 +28,9 @@ _VARIANT = ["variant"]
 
 
 def _compare(split: Split, plain: DataFrame, balanced: DataFrame, threshold: float) -> DataFrame:
-    """The test measures of each variant, from the outcomes of the two forests."""
+    """The test measures of each variant, from the test outcomes of the two forests."""
     variants = {"base": plain, "balanced": balanced, "threshold": plain}
-    tested = union_all(on_side(rows, TEST).withColumn("variant", F.lit(name)) for name, rows in variants.items())
+    tested = union_all(rows.withColumn("variant", F.lit(name)) for name, rows in variants.items())
     rule = f"if(variant = 'threshold', {at_least(threshold)}, {LIKELIER_CLASS})"
     counts = confusion_counts(tested, rule, _VARIANT).selectExpr(
         "variant",
@@ -54,14 +54,16 @@ def run_credit_default(
     """
     rows = read_applications(spark, applications)
     data = TrainingSet.prepare(rows, seed)
-    plain, balanced = run_together(spark, data.fit, lambda: data.fit(balanced=True))
-    plain_outcomes, balanced_outcomes = run_together(spark, plain.outcomes, balanced.outcomes)
+    plain, balanced, right = run_together(spark, data.fit, lambda: data.fit(balanced=True), data.right_out_of_fold)
+    plain_outcomes, balanced_outcomes = run_together(
+        spark, lambda: data.test_outcomes(plain), lambda: data.test_outcomes(balanced)
+    )
     comparison = write_table(_compare(data.split, plain_outcomes, balanced_outcomes, threshold), f"{output}/comparison")
     write_tables(
         output,
         {
             "class_shares": class_balance(usable(rows), LABEL),
-            "out_of_bag": out_of_bag_accuracy(data.split, plain_outcomes),
+            "out_of_bag": accuracy_estimate(data.split, right, plain_outcomes),
             "importances": ranked_importances(data, plain),
             "confusion_matrices": confusion_matrix(comparison, _VARIANT),
             "class_reports": classification_report(comparison, _VARIANT),

@@ -8,9 +8,10 @@ from millrace.operators.classes import class_balance
 from millrace.operators.logistic import with_logistic_score
 from millrace.operators.metrics import LOWERED_THRESHOLD
 from millrace.plans.credit.applications import IDENTITY, LABEL, read_applications, run_credit_split
-from millrace.plans.credit.forests import TrainingSet, out_of_bag_accuracy, ranked_importances
+from millrace.plans.credit.forests import TrainingSet, accuracy_estimate, ranked_importances, score
 from millrace.plans.credit.formula import RISK_WEIGHTS, evaluate_formula, refit_formula
 from millrace.plans.credit.job import run_credit_default
+from millrace.session import run_together
 from millrace.sources.scratch import scratch_folder
 from millrace.sources.tables import table_path
 
@@ -51,8 +52,7 @@ def credit_logistic_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's probability of default for every complete application, decided or not."""
     data = TrainingSet.prepare(_applications(spark, data_dir))
-    scored = data.fit().score(data.rows)
-    return scored.selectExpr(
+    return score(data.fit(), data.rows).selectExpr(
         IDENTITY,
         LABEL,
         "side",
@@ -71,7 +71,8 @@ def credit_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_out_of_bag_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's accuracy as estimated without the test side, beside the majority baseline."""
     data = TrainingSet.prepare(_applications(spark, data_dir))
-    return out_of_bag_accuracy(data.split, data.fit().outcomes())
+    forest, right = run_together(spark, data.fit, data.right_out_of_fold)
+    return accuracy_estimate(data.split, right, data.test_outcomes(forest))
 
 
 def credit_default_job(spark: SparkSession, data_dir: str) -> DataFrame:

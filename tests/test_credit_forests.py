@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.errors import ModelError
-from millrace.operators.cell_forest import count_cells, fit_cell_forest
 from millrace.operators.forest import ForestShape
-from millrace.plans.credit.applications import FEATURES
+from millrace.plans.credit import forests
+from millrace.plans.credit.applications import FEATURES, read_applications
 from millrace.plans.credit.formula import RISK_WEIGHTS
 from millrace.plans.credit.job import run_credit_default
 from millrace.plans.credit.queries import (
@@ -18,7 +18,7 @@ from millrace.plans.credit.queries import (
     credit_out_of_bag_accuracy,
 )
 from tests.odd_tables import write_table
-from tests.support import frame, pairwise_auc
+from tests.support import pairwise_auc
 
 
 def test_the_forest_ranks_held_out_applications_nearly_as_well_as_the_true_formula(spark, data_dir):
@@ -56,19 +56,45 @@ def test_both_remedies_raise_the_recall(spark, sample_dir, tmp_path):
 
 def test_out_of_bag_accuracy_foretells_test_accuracy(spark, odd_dir):
     row = credit_out_of_bag_accuracy(spark, odd_dir).first()
+    assert row.method == "k_fold"
     assert row.accuracy == row.correct / row.train_rows >= row.baseline_accuracy - 0.05
     assert abs(row.accuracy - row.test_accuracy) <= 2 / math.sqrt(row.test_rows)
 
 
-def test_out_of_bag_scores_have_not_seen_their_rows(spark):
+def test_the_estimate_comes_from_trees_that_have_not_seen_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forests, "FOREST", ForestShape(trees=20, depth=12))
     rng = random.Random(3)
-    noise = [(n, rng.random(), rng.random(), rng.random(), rng.randrange(2), "train") for n in range(400)]
-    rows = frame(spark, noise, id="bigint", a="double", b="double", c="double", label="int", side="string")
-    cells = count_cells(rows, ["a", "b", "c"], "label", "id", bins=32, seed=1)
-    outcomes = fit_cell_forest(cells, ForestShape(trees=20, depth=12), seed=1).outcomes().toPandas()
-    single = outcomes[outcomes.positives + outcomes.negatives == 1]
-    assert pairwise_auc(single.positives, single.score) > 0.85
-    assert pairwise_auc(single.positives, single.out_of_bag_score) < 0.6
+    noise = [(n, rng.random(), rng.randrange(900), rng.randrange(900), rng.randrange(2)) for n in range(500)]
+    data = forests.TrainingSet.prepare(read_applications(spark, write_table(tmp_path, "propostas_credito", noise)))
+    seen = forests.score(data.fit(), data.rows).where("side = 'train' AND int(probability > 0.5) = inadimplente")
+    assert seen.count() > 0.85 * data.split.train_rows
+    assert data.right_out_of_fold() < 0.6 * data.split.train_rows
+
+
+def test_a_profile_with_a_third_of_the_rows_gets_its_own_default_rate(spark, sample_dir, tmp_path):
+    rng, rows = random.Random(1), pq.read_table(f"{sample_dir}/propostas_credito.parquet").to_pylist()
+    for row in rows[::3]:
+        row.update(zip(FEATURES, (3000.0, 600, 1)), inadimplente=int(rng.random() < 0.6))
+    write_table(tmp_path, "propostas_credito", rows)
+    train = credit_forest_scores(spark, str(tmp_path)).where("side = 'train'").toPandas()
+    busy = train[train.proposta_id.isin([row["proposta_id"] for row in rows[::3]])]
+    for part in (train, busy):
+        assert part.probability.mean() == pytest.approx(part.inadimplente.mean(), abs=0.02)
+    assert (busy.predicted == 1).all()
+
+
+def test_two_profiles_of_unequal_size_keep_the_mean_default_rate(spark, tmp_path):
+    rng = random.Random(2)
+
+    def application(number):
+        features = (3000.0, 600, 4 if number % 10 == 0 else 0)
+        log_odds = sum(RISK_WEIGHTS[name] * value for name, value in zip(FEATURES, features))
+        return number, *features, int(rng.random() < 1 / (1 + math.exp(-log_odds)))
+
+    write_table(tmp_path, "propostas_credito", [application(number) for number in range(20_000)])
+    train = credit_forest_scores(spark, str(tmp_path)).where("side = 'train'").toPandas()
+    assert train.probability.nunique() == 2
+    assert train.probability.mean() == pytest.approx(train.inadimplente.mean(), abs=0.02)
 
 
 def test_a_constant_feature_has_no_importance(spark, tmp_path):
