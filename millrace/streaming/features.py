@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.rolling import STATISTICS_SCHEMA
+from millrace.operators.rolling import BUCKET_SCHEMA, STATISTICS_SCHEMA, floor_division
 from millrace.plans.compressor.features import WEEK, by_input
 from millrace.plans.compressor.readings import pack_inputs
 from millrace.sources.incremental import IncrementalTable
@@ -18,6 +19,38 @@ _READING = {
     "horario_leitura": "timestamp_ntz",
     "input_values": "array<double>",
 }
+_HOURS_PER_DAY = 24
+
+
+def _with_week(summaries: DataFrame) -> DataFrame:
+    return summaries.withColumn("week", floor_division(F.col("bucket"), WEEK.buckets))
+
+
+class ReadingHistory:
+    """All earlier readings, by day and sorted by hour, and their moments per compressor and hour, by week."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        columns = {**_READING, "hour": "bigint", "day": "bigint"}
+        self.readings = IncrementalTable(spark, f"{output}/history", columns, partition_column="day")
+        self._hours = IncrementalTable(
+            spark,
+            f"{output}/hours",
+            {**BUCKET_SCHEMA, "week": "bigint"},
+            merge=lambda parts: _with_week(WEEK.merge(parts)),
+            partition_column="week",
+        )
+
+    def rows(self, buckets: set[int]) -> DataFrame:
+        days = self.readings.read({hour // _HOURS_PER_DAY for hour in buckets})
+        return days.where(F.col("hour").isin(buckets)).select(*_READING)
+
+    def summaries(self, periods: set[int]) -> DataFrame:
+        return self._hours.read_unmerged(periods)
+
+    def add(self, batch: int, arrivals: DataFrame) -> None:
+        self._hours.add(batch, _with_week(WEEK.summarize(arrivals)))
+        dated = arrivals.withColumns({"hour": WEEK.bucket(), "day": floor_division(WEEK.bucket(), _HOURS_PER_DAY)})
+        self.readings.add(batch, dated.repartitionByRange("hour", "leitura_id").sortWithinPartitions("day", "hour"))
 
 
 def _feature_table(spark: SparkSession, output: str) -> IncrementalTable:
@@ -29,19 +62,20 @@ def start_rolling_features(
 ) -> StreamingQuery:
     """Append the seven-day features of every arriving reading to a stored table; they are never revised.
 
-    A reading may be any amount late, so the history cannot expire. It is therefore a table partitioned
-    by week, and not per-compressor state, which would grow without bound inside single tasks.
+    A reading may be any amount late, so the history cannot expire. It is therefore kept in tables, and
+    not as per-compressor state, which would grow without bound inside single tasks. A batch reads single
+    readings only from the hours in which its windows begin and end.
     """
     features = _feature_table(spark, output)
-    history = IncrementalTable(spark, f"{output}/history", {**_READING, "week": "bigint"}, partition_column="week")
+    history = ReadingHistory(spark, output)
 
     def update(rows: DataFrame, batch: int) -> None:
         arrivals = materialize(rows, spark)
-        features.add(batch, WEEK.on_arrival(arrivals, "recebido_em", lambda weeks: history.read(weeks).drop("week")))
-        history.add(batch, arrivals.withColumn("week", WEEK.period()))
+        features.add(batch, WEEK.on_arrival(arrivals, "recebido_em", history))
+        history.add(batch, arrivals)
 
     readings = pack_inputs(distinct_readings(spark, source, options)).select(*_READING, "recebido_em")
-    return start_batches(readings, update, history, output, options)
+    return start_batches(readings, update, history.readings, output, options)
 
 
 def streamed_features(spark: SparkSession, output: str) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.dates import month_text
 from millrace.plans.shipping.audits import IS_LOST, with_faults
-from millrace.plans.shipping.cleaning import keep_first, require_unique_customers, unique_shipments
+from millrace.plans.shipping.cleaning import (
+    keep_first,
+    require_unique_customers,
+    standardize_shipments,
+    with_parsed_date,
+)
 from millrace.plans.shipping.reports import with_month_share
 from millrace.sources.incremental import IncrementalTable
 from millrace.sources.schemas import TABLES
@@ -19,6 +24,7 @@ from millrace.sources.tables import read_parquet
 from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, read_stream, start_batches
 
 _CELL = {"mes": "string", "status_entrega": "string"}
+_LINE = {"linha": "bigint", "cliente_id": "bigint", "data_envio": "string", "status_entrega": "string"}
 
 
 def status_report_table(spark: SparkSession, output: str) -> IncrementalTable:
@@ -26,40 +32,44 @@ def status_report_table(spark: SparkSession, output: str) -> IncrementalTable:
     return IncrementalTable(spark, f"{output}/report", {**_CELL, "quantidade_envios": "bigint", "percentual": "double"})
 
 
-def _first_lines(raw: DataFrame, crm: DataFrame) -> DataFrame:
-    """Each shipment's earliest line with the report cell it counts in; `mes` is null if it counts in none."""
-    month = F.when(~F.expr(IS_LOST), month_text("data_envio")).alias("mes")
-    return with_faults(unique_shipments(raw), crm, raw).select("id_transacao", "linha", month, "status_entrega")
-
-
-def _count_changes(arrived: DataFrame, counted: IncrementalTable) -> DataFrame:
-    """+1 for each line that is now its shipment's earliest, and -1 for the line that it displaces."""
-    ids = arrived.selectExpr("id_transacao AS arrived_id")
-    earlier = counted.read_matching(ids, F.expr("id_transacao <=> arrived_id"))
-    return (
-        arrived.join(earlier.selectExpr("struct(*) AS held"), F.expr("id_transacao <=> held.id_transacao"), "left")
-        .where("held IS NULL OR linha < held.linha")
-        .selectExpr(
-            "stack(2, mes, status_entrega, 1L, held.mes, held.status_entrega, -1L) "
-            "AS (mes, status_entrega, quantidade_envios)"
-        )
-        .where("mes IS NOT NULL")
-    )
+def _new_earliest_lines(raw: DataFrame) -> DataFrame:
+    """A stream of the shipments whose earliest line has just arrived, from Spark's keyed state.
+
+    Per id the state holds the `lowest` line, the `initial` one, which was the lowest in the id's first batch,
+    and when each was `seen`: the start of its batch, which a replay keeps.
+    """
+    lines = standardize_shipments(raw).withColumns({"line": F.struct(*_LINE), "seen": F.current_timestamp()})
+    state = ("min(struct(line, seen)) AS lowest", "min(struct(seen, line)) AS initial", "max(seen) AS now")
+    return lines.groupBy("id_transacao").agg(*map(F.expr, state)).where("lowest.seen = now")
 
 
-def _update(crm: DataFrame, counted: IncrementalTable, report: IncrementalTable, raw: DataFrame, batch: int) -> None:
-    arrived = materialize(_first_lines(raw, crm), report.spark)
+def _taken_back(displacing: DataFrame, displaced: IncrementalTable) -> DataFrame:
+    """The lines that these shipments had counted: the initial one, unless that has been displaced before."""
+    hours = [hour for (hour,) in displacing.select("first_hour").distinct().collect()]
+    before = displaced.read(hours).select(F.col("id_transacao").alias("held_id"), F.struct(*_LINE).alias("held"))
+    known = displacing.join(before, F.expr("id_transacao <=> held_id"), "left")
+    return known.selectExpr("coalesce(held, initial.line) AS line").select("line.*")
+
+
+def _update(crm: DataFrame, displaced: IncrementalTable, report: IncrementalTable, rows: DataFrame, batch: int) -> None:
+    arrived = materialize(rows, report.spark)
+    first_hour = "unix_seconds(initial.seen) div 3600 AS first_hour"
+    displacing = arrived.where("initial.seen < now").selectExpr("*", first_hour)
+    signed = arrived.selectExpr("lowest.line.*", "1L AS quantidade_envios").unionByName(
+        _taken_back(displacing, displaced).selectExpr("*", "-1L AS quantidade_envios")
+    )
+    changes = with_faults(with_parsed_date(signed), crm).where(f"NOT {IS_LOST}")
     counts = (
         report.read()
         .drop("percentual")
-        .unionByName(_count_changes(arrived, counted))
+        .unionByName(changes.select(month_text("data_envio").alias("mes"), "status_entrega", "quantidade_envios"))
         .groupBy(*_CELL)
         .agg(F.expr("sum(quantidade_envios) AS quantidade_envios"))
         .where("quantidade_envios > 0")
     )
-    # The report goes first: until `counted` holds the batch, a replay finds the same changes again.
+    # The report goes first: until `displaced` holds the batch, a replay finds the same changes again.
     report.replace(batch, with_month_share(counts))
-    counted.add(batch, arrived)
+    displaced.add(batch, displacing.select("id_transacao", "lowest.line.*", "first_hour"))
 
 
 def start_status_share(
@@ -67,12 +77,15 @@ def start_status_share(
 ) -> StreamingQuery:
     """Keep each status's share of the shipments of every month current as raw shipments arrive.
 
-    Only a shipment's earliest line counts, and that line may come after a repeat. A streaming count
-    cannot take anything back, so the job stores what each shipment has counted and corrects the report.
+    Only a shipment's earliest line counts, and that line may come after a repeat, whose count is then taken
+    back. A batch touches the state of its own ids only. The few lines that displace another are also stored, by
+    the hour in which their id was first seen, and only those hours are read when it happens to an id again.
+    Batches are told apart by their start, so the clock must not be set back past the previous one.
     """
     crm = read_parquet(spark, customers, TABLES["clientes_crm"])
     require_unique_customers(crm)
-    schema = {"id_transacao": "string", "linha": "bigint", **_CELL}
-    counted = IncrementalTable(spark, f"{output}/counted", schema, merge=keep_first)
-    update = partial(_update, crm, counted, status_report_table(spark, output))
-    return start_batches(read_stream(spark, source, "envios_brutos", options), update, counted, output, options)
+    schema = {"id_transacao": "string", **_LINE, "first_hour": "bigint"}
+    displaced = IncrementalTable(spark, f"{output}/displaced", schema, merge=keep_first, partition_column="first_hour")
+    update = partial(_update, crm, displaced, status_report_table(spark, output))
+    changes = _new_earliest_lines(read_stream(spark, source, "envios_brutos", options))
+    return start_batches(changes, update, displaced, output, options, mode="update")

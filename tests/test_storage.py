@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.errors import JobError
 from millrace.session import run_together
 from millrace.sources.files import SharedPath
-from millrace.sources.incremental import IncrementalTable
+from millrace.sources.incremental import IncrementalTable, run_unused_files
 from millrace.sources.run_log import RunLog
 from millrace.sources.scratch import materialize, scratch_folder, scratch_scope
 from millrace.sources.warehouse import Warehouse
@@ -102,6 +102,8 @@ def test_a_table_deletes_only_what_it_has_written_itself(spark, tmp_path):
     left = set(tmp_path.glob("segment=*"))
     assert of_earlier_run < left and len(left) == 2
     assert rows_of(table.read()) == [(3, 0)]
+    unused = {Path(path).name for (path,) in rows_of(run_unused_files(spark, str(tmp_path)))}
+    assert unused == {"000000000001.json", *(segment.name for segment in of_earlier_run)}
 
 
 def test_reading_some_partitions_leaves_the_others_unlisted(spark, tmp_path):
@@ -120,3 +122,12 @@ def test_a_run_log_keeps_earlier_runs_and_the_first_of_a_name(spark, tmp_path):
     log.record("abril", spark.range(2))
     assert rows_of(log.record("março/1", spark.range(5))) == [("março/1", 0)]
     assert rows_of(log.read()) == [("abril", 0), ("abril", 1), ("março/1", 0)]
+
+
+def test_a_run_that_stopped_halfway_is_not_in_the_log(spark, tmp_path, monkeypatch):
+    log = RunLog(spark, str(tmp_path))
+    log.record("finished", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(SharedPath, "write_text", lambda *_: 1 / 0)
+        log.record("stopped", spark.range(2))
+    assert rows_of(log.read()) == [("finished", 0)]
