@@ -14,12 +14,13 @@ from millrace.errors import SourceError, explained
 from millrace.operators.classes import labelled
 from millrace.operators.forest import ForestShape, column_features, fit_forest
 from millrace.operators.gate import with_verdict
+from millrace.operators.numbering import with_dense_key
 from millrace.operators.splits import DEFAULT_SEED, TEST, TRAIN, on_side, stratified_split
 from millrace.plans.records.validation import REQUIRED_COLUMNS, drop_incomplete
 from millrace.sources.files import SharedPath
 from millrace.sources.run_log import RunLog
 from millrace.sources.schemas import TABLES
-from millrace.sources.scratch import materialize, scratch_scope
+from millrace.sources.scratch import scratch_scope
 from millrace.sources.tables import read_parquet, small_table
 
 LABEL = "rotulo"
@@ -31,6 +32,7 @@ DATA_STATUS = {True: "Limpos", False: "Sujos"}
 
 _FEATURES = column_features(REQUIRED_COLUMNS)
 _FOREST = ForestShape(trees=10, depth=4)
+_COPIES_PER_TASK = 100_000
 _COUNTS = ("received", "removed", "kept", "train_rows", "test_rows", "correct")
 
 
@@ -60,17 +62,28 @@ class ExperimentConfig:
             return cls(settings.get(CLEANING_KEY), settings.get(TRAIN_PERCENT_KEY))
 
 
+def _examples(records: DataFrame) -> DataFrame:
+    """The features and label of every labelled record, with an `example_id` that no layout of the files changes.
+
+    Ids and whole rows repeat, so the examples are numbered by content and then by copy. The copies of a very
+    frequent row are made in many tasks.
+    """
+    content = [*REQUIRED_COLUMNS, LABEL]
+    numbers = labelled(records, LABEL).withColumns({name: F.col(name).try_cast("double") for name in REQUIRED_COLUMNS})
+    copies = (
+        numbers.groupBy(*content)
+        .count()
+        .selectExpr("*", f"explode(sequence(1L, count, {_COPIES_PER_TASK})) AS first")
+        .repartition(*content, "first")
+        .selectExpr(*content, f"explode(sequence(first, least(first + {_COPIES_PER_TASK - 1}, count))) AS copy")
+    )
+    return with_dense_key(copies, "example_id", [*content, "copy"])
+
+
 @scratch_scope()
 def _train_and_test(records: DataFrame, train_percent: float, seed: int) -> tuple[int, int, int]:
     """The sizes of both sides and the right predictions on the test side. Cells that are no numbers count as 0."""
-    # Ids and whole rows repeat, so the split needs an identity of its own, fixed by storing it.
-    examples = materialize(
-        labelled(records, LABEL).selectExpr(
-            "monotonically_increasing_id() AS example_id",
-            *(f"try_cast({name} AS double) AS {name}" for name in REQUIRED_COLUMNS),
-            LABEL,
-        )
-    )
+    examples = _examples(records)
     test_share = 1 - Fraction(str(train_percent)) / 100
     split = stratified_split(examples, "example_id", F.lit(0), seed, test_share)
     sides = examples.withColumn("side", split.side)

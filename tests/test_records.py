@@ -4,11 +4,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.errors import SourceError
-from millrace.plans.records.experiment import ExperimentConfig, run_experiment
+from millrace.plans.records.experiment import ExperimentConfig, conduct_experiment, run_experiment
 from millrace.plans.records.queries import experiment_gate_job
 from millrace.plans.records.validation import drop_incomplete, run_record_validation
 from millrace.sources.run_log import RunLog
-from tests.odd_tables import write_table
+from tests.odd_tables import odd_rows, write_table
 from tests.support import frame, rows_of
 
 # Sign-ups made up for the tests.
@@ -52,6 +52,17 @@ def test_both_experiments_come_close_to_the_best_cut_on_income(spark, data_dir):
         assert run.verdict == ("APROVADO" if run.accuracy_pct >= 75 else "REPROVADO")
 
 
+def test_an_experiment_repeats_on_reordered_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("millrace.plans.records.experiment._COPIES_PER_TASK", 30)
+    rows = odd_rows("cadastros") + [RECORDS[0]] * 200
+    write_table(tmp_path / "one", "cadastros", rows)
+    for part in range(3):
+        write_table(tmp_path / "three", "cadastros", rows[::-1][part::3], file=f"part{part}")
+    tables = (spark.read.parquet(str(tmp_path / name)) for name in ("one", "three"))
+    one, three = (conduct_experiment(table, ExperimentConfig(False, 70)).first() for table in tables)
+    assert one == three and one.train_rows + one.test_rows == sum(row[3] in (0, 1) for row in rows)
+
+
 def test_experiments_are_appended_even_with_an_empty_side(spark, tmp_path):
     records, config = write_table(tmp_path, "cadastros", RECORDS), tmp_path / "config.json"
     for percent in (0, 100):
