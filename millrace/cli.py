@@ -8,11 +8,12 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import itertools
 import logging
 import signal
 import threading
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +26,7 @@ from millrace.plans.credit.job import run_credit_default
 from millrace.plans.governance.catalog import run_warehouse_sql
 from millrace.plans.governance.key_check import run_key_check
 from millrace.plans.index import run_query
-from millrace.plans.plant.job import run_plant_alarms, run_plant_failure
+from millrace.plans.plant.job import run_plant_alarms, run_plant_failure, run_plant_scaling, run_plant_split
 from millrace.plans.predictions.promotion import run_promotion_gate
 from millrace.plans.records.experiment import run_experiment
 from millrace.plans.records.validation import run_record_validation
@@ -34,9 +35,11 @@ from millrace.plans.retail.operational import run_typed_load
 from millrace.plans.retail.refresh import run_monthly_refresh
 from millrace.plans.sales.job import run_sales_forecast
 from millrace.plans.shipping.deliveries import run_delivery_merge
-from millrace.plans.shipping.ingest import ingest_customers, ingest_shipments
+from millrace.plans.shipping.ingest import ingest_customers, ingest_shipments, ingest_unnumbered_shipments
 from millrace.plans.shipping.job import run_shipping_warehouse
+from millrace.plans.shipping.printout import run_shipping_reports
 from millrace.session import build_session
+from millrace.sources.incremental import run_unused_files
 from millrace.streaming.daily_cost import start_daily_cost
 from millrace.streaming.features import start_rolling_features
 from millrace.streaming.landing import start_landing
@@ -47,13 +50,17 @@ from millrace.streaming.weekly import start_weekly_windows
 
 logger = logging.getLogger("millrace")
 
+_ROWS_PER_PAGE = 1_000
+
 JOBS: dict[str, Callable[..., object]] = {
     "query": run_query,
     "sql": run_warehouse_sql,
     "ingest-shipments": ingest_shipments,
+    "ingest-unnumbered": ingest_unnumbered_shipments,
     "ingest-customers": ingest_customers,
     "merge-delivery": run_delivery_merge,
     "shipping-warehouse": run_shipping_warehouse,
+    "shipping-reports": run_shipping_reports,
     "retail-load": run_typed_load,
     "retail-star": run_retail_star,
     "retail-refresh": run_monthly_refresh,
@@ -64,6 +71,8 @@ JOBS: dict[str, Callable[..., object]] = {
     "promotion-gate": run_promotion_gate,
     "credit-split": run_credit_split,
     "credit-default": run_credit_default,
+    "plant-split": run_plant_split,
+    "plant-scale": run_plant_scaling,
     "plant-failure": run_plant_failure,
     "plant-alarms": run_plant_alarms,
     "compressor-train": run_compressor_training,
@@ -76,6 +85,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "stream-rolling-features": start_rolling_features,
     "stream-status-share": start_status_share,
     "stream-daily-cost": start_daily_cost,
+    "unused-files": run_unused_files,
 }
 
 
@@ -111,10 +121,10 @@ def _arguments(job: Callable[..., object], given: argparse.Namespace) -> dict[st
     return {parameter.name: value(parameter) for parameter in _parameters(job)}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="millrace", description="Run one job on Spark.")
+def _parser(program: str, jobs: Mapping[str, Callable[..., object]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -133,19 +143,36 @@ def _run_until_stopped(query: StreamingQuery) -> None:
             signal.signal(name, handler)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job named in `argv`; returns the exit status, 1 if the job failed."""
-    given = _parser().parse_args(argv)
+def _print_whole(result: DataFrame) -> None:
+    """Print all rows in their order. They are fetched a partition at a time and aligned a page at a time."""
+    values = (["NULL" if value is None else str(value) for value in row] for row in result.toLocalIterator())
+    rows = itertools.chain([result.columns], values)
+    while page := list(itertools.islice(rows, _ROWS_PER_PAGE)):
+        widths = [max(map(len, column)) for column in zip(*page)]
+        for row in page:
+            print("", *map(str.ljust, row, widths), "", sep="|")
+
+
+def main(
+    argv: Sequence[str] | None = None, program: str = "millrace", jobs: Mapping[str, Callable[..., object]] = JOBS
+) -> int:
+    """Run the job named in `argv`; returns the exit status, 1 if the job failed.
+
+    A resulting table is printed whole, unless it is stored under `--output`; then its first rows are shown.
+    """
+    given = _parser(program, jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"millrace {given.job}")
+    spark = SparkSession.getActiveSession() or build_session(f"{program} {given.job}")
     try:
         with explained(given.job):
-            result = JOBS[given.job](spark, **_arguments(JOBS[given.job], given))
+            result = jobs[given.job](spark, **_arguments(jobs[given.job], given))
             if isinstance(result, StreamingQuery):
                 _run_until_stopped(result)
-            elif isinstance(result, DataFrame):
+            elif isinstance(result, DataFrame) and getattr(given, "output", None):
                 result.show(truncate=False)
+            elif isinstance(result, DataFrame):
+                _print_whole(result)
     except JobError as error:
         logger.error("%s", error)
         return 1

@@ -31,6 +31,11 @@ class Scaler:
         by_slot = dict(figures.collect())
         return cls({name: by_slot.get(slot, [None, None]) for slot, name in enumerate(features)})
 
+    @classmethod
+    def from_table(cls, stored: DataFrame) -> Scaler:
+        """The scaler that `as_table` has described."""
+        return cls({row.feature: (row.mean, row.divisor) for row in stored.collect()})
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace each feature by (value - mean) / divisor."""
         return rows.withColumns(

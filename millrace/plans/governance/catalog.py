@@ -8,6 +8,7 @@ from millrace.errors import SourceError
 from millrace.plans.retail.operational import operational_warehouse
 from millrace.plans.retail.star import retail_warehouse
 from millrace.plans.shipping.star import shipping_warehouse
+from millrace.sources.tables import write_table
 
 
 def attach_warehouses(spark: SparkSession, location: str) -> list[str]:
@@ -21,7 +22,11 @@ def attach_warehouses(spark: SparkSession, location: str) -> list[str]:
     return [f"{warehouse.name}.{table}" for warehouse, table in stored]
 
 
-def run_warehouse_sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
-    """Run an SQL statement on the stored tables, which are named like `shipping.fato_envios`."""
+def run_warehouse_sql(spark: SparkSession, warehouse: str, statement: str, output: str | None = None) -> DataFrame:
+    """Run an SQL statement on the stored tables, which are named like `shipping.fato_envios`.
+
+    With `output`, its whole result is stored there as Parquet.
+    """
     attach_warehouses(spark, warehouse)
-    return spark.sql(statement)
+    result = spark.sql(statement)
+    return write_table(result, output) if output else result

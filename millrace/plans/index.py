@@ -33,10 +33,14 @@ def all_queries() -> dict[str, Query]:
     return {name: query for module in modules for name, query in queries_of(module).items()}
 
 
-def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
-    """Run one query on a folder of source tables; with `output`, its whole result is stored there as Parquet."""
-    queries = all_queries()
+def named_query(queries: dict[str, Query], name: str) -> Query:
+    """The query of that name; the error for an unknown one lists all."""
     if name not in queries:
         raise JobError(f"there is no query {name}; choose from {', '.join(queries)}")
-    result = queries[name](spark, data)
+    return queries[name]
+
+
+def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> DataFrame:
+    """Run one query on a folder of source tables; with `output`, its whole result is stored there as Parquet."""
+    result = named_query(all_queries(), name)(spark, data)
     return write_table(result, output) if output else result

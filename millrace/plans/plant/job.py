@@ -1,21 +1,40 @@
-"""The plant jobs: train and assess the failure model, and raise alarms with the saved one."""
+"""The plant jobs: split and scale samples, train and assess the failure model, and raise alarms with the saved one."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.classes import labelled
 from millrace.operators.metrics import DEFAULT_THRESHOLD, F_SCORES, at_least, confusion_counts, with_measures
 from millrace.operators.roc import roc_auc
+from millrace.operators.scaling import Scaler
 from millrace.operators.scorecard import printed_scorecard
 from millrace.operators.splits import DEFAULT_SEED, Split
 from millrace.operators.thresholds import DEFAULT_COSTS, ErrorCosts, cheapest_threshold, cost_curve
 from millrace.plans.plant.model import FailureModel
-from millrace.plans.plant.samples import complete, prepare_samples, read_samples
-from millrace.session import run_together
+from millrace.plans.plant.samples import LABEL, complete, prepare_samples, read_samples
 from millrace.sources.model_store import ModelStore
 from millrace.sources.scratch import scratch_scope
-from millrace.sources.tables import write_table
+from millrace.sources.tables import read_parquet, write_table
+
+
+def run_plant_split(spark: SparkSession, samples: str, output: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Split the labelled samples 80 to 20 by class and standardize both sides by the train side alone.
+
+    Writes `samples`, which is also returned, and `scaler`, each sensor's train mean and divisor.
+    """
+    data = prepare_samples(read_samples(spark, samples), seed)
+    write_table(data.scaler.as_table(spark), f"{output}/scaler")
+    return write_table(data.scaler.transform(labelled(data.rows, LABEL)), f"{output}/samples")
+
+
+def run_plant_scaling(spark: SparkSession, samples: str, scaler: str, output: str) -> DataFrame:
+    """Standardize further complete samples with a `scaler` that `run_plant_split` has stored."""
+    stored = Scaler.from_table(read_parquet(spark, scaler))
+    return write_table(stored.transform(complete(read_samples(spark, samples))), output)
 
 
 def _write_assessment(split: Split, outcomes: DataFrame, costs: ErrorCosts, output: str) -> DataFrame:
@@ -54,12 +73,8 @@ def run_plant_failure(
     costs = ErrorCosts(false_alarm_cost, miss_cost)
     data = prepare_samples(read_samples(spark, samples), seed)
     model = FailureModel.fit(data, seed)
-    outcomes = model.test_outcomes(data)
-    report, _ = run_together(
-        spark,
-        lambda: _write_assessment(data.split, outcomes, costs, output),
-        lambda: model.tuned(outcomes, costs).save(ModelStore(spark, f"{output}/models")),
-    )
+    report = _write_assessment(data.split, model.test_outcomes(data), costs, output)
+    replace(model, threshold=report.first().best_threshold).save(ModelStore(spark, f"{output}/models"))
     return report
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.classes import balanced_weight, class_sizes, labelled
 from millrace.operators.splits import stable_side
-from millrace.plans.plant.job import run_plant_failure
+from millrace.plans.plant.job import run_plant_failure, run_plant_split
 from millrace.plans.plant.model import FailureModel
 from millrace.plans.plant.samples import IDENTITY, LABEL, prepare_samples, read_samples
 from millrace.sources.model_store import ModelStore
 from millrace.sources.scratch import scratch_folder
-from millrace.sources.tables import table_path, write_table
+from millrace.sources.tables import table_path
 
 
 def _path(data_dir: str) -> str:
@@ -34,10 +34,8 @@ def plant_stratified_split_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def plant_split_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sides of an exact split, standardized by the train side alone. The scaler is stored for later use."""
-    data = prepare_samples(_samples(spark, data_dir))
-    write_table(data.scaler.as_table(spark), f"{scratch_folder(spark, 'plant')}/scaler")
-    return data.scaler.transform(labelled(data.rows, LABEL))
+    """Run the split job, which also stores its scaler, and return both sides standardized by the train side."""
+    return run_plant_split(spark, _path(data_dir), scratch_folder(spark, "plant"))
 
 
 def plant_failure_job(spark: SparkSession, data_dir: str) -> DataFrame:

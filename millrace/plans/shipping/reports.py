@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def freight_forecast(loaded: DataFrame) -> DataFrame:
     return project(trends, "estado").select("estado", "step", "data_mes", "base", "optimistic", "pessimistic")
 
 
-def write_reports(warehouse: Warehouse) -> None:
-    """Create or replace both report tables from the stored star."""
+def star_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Both reports by name, computed from the stored star. A table that is missing fails by name."""
     fact = warehouse.read("fato_envios")
     customers = warehouse.read("dim_cliente")
     dated_counts = (
@@ -70,8 +72,12 @@ def write_reports(warehouse: Warehouse) -> None:
         .join(warehouse.read("dim_tempo").selectExpr("sk_tempo", "data_completa AS data_envio"), "sk_tempo")
         .join(warehouse.read("dim_status").withColumnRenamed("descricao_status", "status_entrega"), "sk_status")
     )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.replace("freight_by_state", freight_per_state(fact, customers, "sk_cliente")),
-        lambda: warehouse.replace("status_share_by_month", status_shares(dated_counts)),
+    freight, shares = run_together(
+        warehouse.spark, lambda: freight_per_state(fact, customers, "sk_cliente"), lambda: status_shares(dated_counts)
     )
+    return {"freight_by_state": freight, "status_share_by_month": shares}
+
+
+def write_reports(warehouse: Warehouse) -> None:
+    """Create or replace both report tables from the stored star."""
+    run_together(warehouse.spark, *(partial(warehouse.replace, *report) for report in star_reports(warehouse).items()))

@@ -34,3 +34,10 @@ def test_a_stored_warehouse_answers_sql_although_the_catalog_has_forgotten_it(sp
     spark.sql("DROP DATABASE operational CASCADE")
     assert main(ask) == 0
     assert f"|{len(odd_rows('oltp_pedidos'))}|" in capsys.readouterr().out
+
+    ask[-1] = "SELECT pedido_id FROM operational.oltp_pedidos ORDER BY pedido_id DESC"
+    ids = sorted((row[0] for row in odd_rows("oltp_pedidos")), reverse=True)
+    assert main(ask) == 0
+    assert [int(line.strip("|")) for line in capsys.readouterr().out.splitlines()[1:]] == ids and len(ids) > 20
+    assert main([*ask, "--output", str(tmp_path / "answer")]) == 0
+    assert pq.read_table(tmp_path / "answer")["pedido_id"].to_pylist() == ids

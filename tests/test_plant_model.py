@@ -3,7 +3,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from millrace.errors import ModelError
-from millrace.plans.plant.job import run_plant_alarms, run_plant_failure
+from millrace.plans.plant.job import run_plant_alarms, run_plant_failure, run_plant_scaling, run_plant_split
 from millrace.plans.plant.model import FailureModel
 from millrace.plans.plant.queries import plant_failure_job, plant_saved_model_scores
 from millrace.plans.plant.samples import prepare_samples, read_samples
@@ -67,3 +67,13 @@ def test_nothing_to_learn_or_to_load_is_a_clear_error(spark, empty_dir, tmp_path
         run_plant_failure(spark, samples, str(tmp_path))
     with pytest.raises(ModelError, match="plant_failure"):
         run_plant_alarms(spark, samples, str(tmp_path / "models"), str(tmp_path))
+
+
+def test_the_stored_scaler_rescales_raw_samples_as_the_split_did(spark, odd_dir, tmp_path):
+    raw = f"{odd_dir}/amostras_planta.parquet"
+    split = run_plant_split(spark, raw, str(tmp_path))
+    train = split.where("side = 'train'").toPandas()[list(PLANT_SENSORS)]
+    assert np.allclose(train.mean(), 0, atol=1e-6) and set(train.std(ddof=0).round(6)) <= {0, 1}
+    rescaled = run_plant_scaling(spark, raw, str(tmp_path / "scaler"), str(tmp_path / "rescaled"))
+    columns = ("amostra_id", *PLANT_SENSORS)
+    assert rows_of(rescaled.where("falha IN (0, 1)"), *columns) == rows_of(split, *columns)

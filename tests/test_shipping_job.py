@@ -2,12 +2,14 @@
 
 import json
 import math
+from pathlib import Path
 
 import pytest
 
 from millrace.cli import main
 from millrace.plans.shipping.deliveries import merge_delivery, shipment_table
 from millrace.plans.shipping.job import ShippingRun, run_shipping_warehouse
+from millrace.plans.shipping.printout import saved_lines
 from millrace.plans.shipping.queries import shipments_freight_fill_approx, shipments_keep_first
 from millrace.plans.shipping.star import shipping_warehouse
 from millrace.sources.tables import read_table
@@ -107,3 +109,33 @@ def test_the_approximate_fill_is_within_its_rank_error(spark, data_dir):
     (fill,) = {row.valor_frete_usd for row in rows if row.imputed}
     assert observed[math.floor(0.499 * len(observed)) - 1] <= fill <= observed[math.ceil(0.501 * len(observed))]
     assert all(row.observed_usd == (None if row.imputed else row.valor_frete_usd) for row in rows)
+
+
+def test_both_reports_are_printed_and_saved_whole_and_in_order(spark, paths, tmp_path, capsys, caplog):
+    command = ["shipping-reports", "--warehouse", paths[2], "--output", str(tmp_path / "reports")]
+    assert main(command) == 1 and "fato_envios" in caplog.text
+
+    statuses = [f"nota {number:02}" for number in range(30)] + ["z\t\r\n" + "z" * 300]
+    lines = (f'{number},1,n{number},10,2026-03-01,1,"{status}"\n' for number, status in enumerate(statuses, 7))
+    Path(paths[0]).write_bytes((SHIPMENTS + "".join(lines)).encode())
+    run_shipping_warehouse(spark, *paths, exchange_rate=2.0)
+    stored = {file: file.stat().st_mtime_ns for file in Path(paths[2]).rglob("*")}
+    assert main(command) == main(command) == 0
+    assert {file: file.stat().st_mtime_ns for file in Path(paths[2]).rglob("*")} == stored
+
+    saved = sorted(saved_lines(spark, str(tmp_path / "reports")).collect())
+    text = "".join(f"{row.line}\n" for row in saved)
+    assert capsys.readouterr().out == 2 * text
+    assert "".join(file.read_text() for file in sorted(tmp_path.glob("reports/text/part-*"))) == text
+    assert [row.line_number for row in saved] == list(range(1, 41))
+    assert [(row.report, row.kind, " ".join(row.line.split())) for row in saved[:7]] == [
+        (1, "title", "Consulta 1 - Total de fretes em BRL por estado"),
+        (1, "header", "estado total_frete_brl"),
+        (1, "row", "sp 122.00"),
+        (1, "row", "rj 2.00"),
+        (2, "title", "Consulta 2 - Percentual de status por mes"),
+        (2, "header", "mes status_entrega quantidade_envios percentual"),
+        (2, "row", "2026-01 em transito 1 50.00"),
+    ]
+    assert saved[-1].line.split() == ["2026-03", r"z\t\r\n" + "z" * 300, "1", "3.23"]
+    assert saved[-1][3:9] == (None, None, "2026-03", statuses[-1], 1, 3.23)
