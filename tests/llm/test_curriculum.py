@@ -76,7 +76,7 @@ def test_odd_rows_are_mixed_alike_on_any_cluster(spark):
     assert again == rows_of(scheduled, "doc_id", "positions")
 
 
-@pytest.mark.parametrize("entries", [[(-1.0, [1.0, 1.0])], [(1.0, [0.0, 0.0])], [(1.0, [1.0, None])], [(1.0, STEADY)] * 2])
+@pytest.mark.parametrize("entries", [[(-1.0, STEADY)], [(1.0, [0.0, 0.0])], [(1.0, [1.0, None])], [(1.0, STEADY)] * 2])
 def test_a_faulty_curriculum_names_its_source(spark, entries):
     with pytest.raises(JobError, match="'a'"):
         schedule_documents(sources(spark, {"a": 1}), curriculum(spark, *(("a", *entry) for entry in entries)))

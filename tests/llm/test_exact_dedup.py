@@ -10,7 +10,8 @@ from millrace.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicate
 from tests.llm.corpus import assert_passes_columns_through, documents, numbered, odd_rows, with_clashing_columns
 from tests.support import rows_of
 
-TEXTS = [["hot  text", "hot\ttext", "hot \r\n text"][n % 9 // 3] if n % 3 == 0 else f"text {n // 4}" for n in range(300)]
+HOT = ["hot  text", "hot\ttext", "hot \r\n text"]
+TEXTS = [HOT[n % 9 // 3] if n % 3 == 0 else f"text {n // 4}" for n in range(300)]
 ROWS = [(number, text, None, None, 0) for number, text in enumerate([*TEXTS, " hot text", "Hot text"])] + odd_rows()
 
 

@@ -60,7 +60,7 @@ def test_groups_chains_and_borderline_pairs_equal_all_pairs(spark, width, percen
     random.Random(0).shuffle(texts)
 
     sets = [shingles(text, width) for text in texts]
-    overlaps = ((one, other, len(sets[one] & sets[other])) for one, other in itertools.combinations(range(len(sets)), 2))
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(sets)), 2))
     links = [(a, b) for a, b, both in overlaps if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
     labels = smallest_reachable(len(texts), links)
     found = find_near_duplicates(numbered(spark, texts), width, percent / 100, tile_side=tile_side)
@@ -88,7 +88,8 @@ def test_components_of_long_chains_and_random_links(spark):
     links = [*itertools.pairwise(range(300)), *itertools.pairwise(shuffled), (7, 7), (0, 1)]
     links += [(rng.randrange(600, 900), rng.randrange(600, 900)) for _ in range(170)]
     found = connected_components(frame(spark, links, one="bigint", other="bigint"))
-    assert rows_of(found) == [(node, label) for node, label in enumerate(smallest_reachable(900, links)) if node > label]
+    labels = smallest_reachable(900, links)
+    assert rows_of(found) == [(node, label) for node, label in enumerate(labels) if node > label]
 
 
 def test_null_and_shared_ids_and_repeated_rows(spark):
@@ -96,7 +97,8 @@ def test_null_and_shared_ids_and_repeated_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows() + copies + [(2_002, prose("shared 2"), None, None, 0)]))
     groups = find_near_duplicates(docs)
     assert groups.count() == len(odd_rows()) + 3
-    assert rows_of(groups.where("NOT kept"), "doc_id", "component_id") == [(1_005, 1_004), (2_001, 2_000), (2_002, 2_000)]
+    dropped = rows_of(groups.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(1_005, 1_004), (2_001, 2_000), (2_002, 2_000)]
     kept = drop_near_duplicates(docs, groups)
     named = sorted({row[0] for row in odd_rows()} - {None, 1_005} | {5})
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [*named, None, None]

@@ -92,7 +92,7 @@ def test_every_token_of_odd_rows_can_be_read_back_from_the_sequences(spark):
     tokenizer, expected = Tokenizer.from_file(tokenizer_file()), Counter()
     for doc_id, text, *_ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        expected.update((doc_id, start // 128, start, tuple(ids[start : start + 128])) for start in range(0, len(ids), 128))
+        expected.update((doc_id, at // 128, at, tuple(ids[at : at + 128])) for at in range(0, len(ids), 128))
 
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows)), tokenizer_file(), 1, max_tokens=128)
     packed = pack_pieces(with_clashing_columns(pieces), capacity=128)

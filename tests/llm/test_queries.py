@@ -44,15 +44,18 @@ def test_rule_verdicts(spark, sample_dir):
     assert np.mean([kept == quality for kept, quality in rows_of(judged, "kept", "quality")]) >= 0.98
 
 
-def test_only_documents_with_repeated_passages_change(spark, sample_dir):
+def test_deduplicated_lines(spark, sample_dir):
     result = queries.deduplicated_lines(spark, sample_dir)
-    originals = dict(rows_of(read_documents(spark, sample_dir), "doc_id", "text"))
-    rows = result.collect()
-    assert len(rows) == len(originals) and 0 < sum(bool(row.removed) for row in rows) < len(rows) / 2
-    assert all((row.text != originals[row.doc_id]) == bool(row.removed) for row in rows)
+    expected = run_sql(sql.DEDUPLICATED_LINES, sample_dir).sort_by("doc_id").to_pylist()
+    assert result.toArrow().sort_by("doc_id").to_pylist() == expected
+    assert 0 < sum(bool(row["removed"]) for row in expected) < len(expected) / 2
     assert "Python" not in physical_plan(result)
 
 
+def test_near_duplicates(spark, sample_dir):
+    assert_agrees_with_sql(queries.near_duplicates(spark, sample_dir), sql.NEAR_DUPLICATES, sample_dir)
+
+
 def test_the_mix_meets_its_targets(spark, sample_dir):
     result = queries.source_mix(spark, sample_dir)
     assert_agrees_with_sql(result, sql.SOURCE_SIZES, sample_dir)

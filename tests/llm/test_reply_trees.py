@@ -42,7 +42,7 @@ def test_the_best_branches_of_random_trees(spark):
     for conv_id, node in paths.keys() - {(row[0], row[2]) for row in rows}:
         path = paths[conv_id, node]
         leaves[conv_id].append((-sum(row[5] for row in path) / len(path), -len(path), node, [row[4] for row in path]))
-    expected = [(conv, rank, path[3]) for conv in sorted(leaves) for rank, path in enumerate(sorted(leaves[conv])[:4], 1)]
+    expected = [(key, rank, path[3]) for key in sorted(leaves) for rank, path in enumerate(sorted(leaves[key])[:4], 1)]
     assert texts_per_branch(formatted(spark, rows, branches=4)) == expected
 
 
