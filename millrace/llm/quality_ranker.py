@@ -15,7 +15,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.draws import draw
+from millrace.functions.draws import uniform
 from millrace.llm.batches import (
     Columns,
     Words,
@@ -28,6 +28,7 @@ from millrace.llm.batches import (
 from millrace.llm.columns import boxed, document_key, unboxed
 from millrace.llm.cutoffs import ScoreHistogram, quality_labels
 from millrace.llm.rule_statistics import REPETITION_SHARES, WORDING_SHARES, rule_counts, rule_shares
+from millrace.llm.samples import draw_rows
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import small_table
 
@@ -102,9 +103,10 @@ def preference_pairs(docs: DataFrame, labels: DataFrame, max_pairs: int = 10_000
 
     At most `max_pairs` documents of each kind are drawn. The rarer kind is used in turn until the other runs out.
     """
-    labelled = quality_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi")
-    shuffled = materialize(labelled).orderBy(draw(seed, "preference", "doc_id"))
-    good, bad = ([row.doc_id for row in shuffled.where(kind).take(max_pairs)] for kind in ("good", "NOT good"))
+    labelled = materialize(quality_labels(labels).join(docs.select("doc_id"), "doc_id", "left_semi"))
+    lot = uniform(seed, "preference", "doc_id")
+    samples = (draw_rows(labelled.where(kind), max_pairs, lot) for kind in ("good", "NOT good"))
+    good, bad = ([row.doc_id for row in sample] for sample in samples)
     count = max(len(good), len(bad)) if good and bad else 0
     seats = [(pair, ids is good, ids[pair % len(ids)]) for pair in range(count) for ids in (good, bad)]
     seats = small_table(docs.sparkSession, seats, {"pair": "int", "good": "boolean", "doc_id": "long"})

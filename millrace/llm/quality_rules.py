@@ -6,11 +6,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.draws import draw
+from millrace.functions.draws import uniform
 from millrace.llm.batches import Words, with_text_columns
 from millrace.llm.cutoffs import ScoreHistogram
 from millrace.llm.isolation_forest import IsolationForest
 from millrace.llm.rule_statistics import COUNTS, WORDING_SHARES, rule_counts, rule_shares
+from millrace.llm.samples import draw_rows
 from millrace.sources.scratch import materialize
 
 _ANOMALY_BIN = 1e-4
@@ -23,8 +24,8 @@ def with_rule_counts(docs: DataFrame) -> DataFrame:
 
 def _anomaly(counts: DataFrame, trees: int, tree_rows: int, seed: int) -> Column:
     """Grow a forest on rows drawn evenly from all `counts`, and return its score as a column of that table."""
-    pool = counts.orderBy(draw(seed, "isolation", "doc_id", *COUNTS)).select(*COUNTS).take(trees * tree_rows)
-    columns = {name: [row[place] for row in pool] for place, name in enumerate(COUNTS)}
+    pool = draw_rows(counts, trees * tree_rows, uniform(seed, "isolation", *counts.columns))
+    columns = {name: [row[name] for row in pool] for name in COUNTS}
     forest = IsolationForest(rule_shares(columns, WORDING_SHARES), trees, tree_rows, seed)
 
     @F.arrow_udf("double")
