@@ -18,7 +18,7 @@ from millrace.session import run_together
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import small_table
 
-FOREST = ForestShape(trees=200, depth=8)
+FOREST = ForestShape(trees=200, depth=8, fewest_task_rows=35_000)
 FOLDS = 3
 
 _FEATURES = column_features(FEATURES)
