@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+_BOX = "boxed_"
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(name, F.lit(""))
@@ -30,14 +32,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def boxed(rows: DataFrame, **working: Column) -> DataFrame:
-    """All columns of `rows` in one struct `row`, beside working columns whose names can now clash with none."""
-    return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
+    """All columns of `rows` put away under a prefix, beside working columns whose names can now clash with none."""
+    return rows.select("*", *working.values()).toDF(*(_BOX + name for name in rows.columns), *working)
+
+
+def from_box(name: str) -> Column:
+    """One of the columns that `boxed` has put away."""
+    return F.col(f"`{_BOX}{name.replace('`', '``')}`")
 
 
 def unboxed(rows: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """The columns put away by `boxed` and the results. A result takes the place of a column of the same name."""
-    results = {name: F.col(name) for name in names} | computed
-    # Beside the caller's columns, a name inside a lambda could be taken for one of them.
-    both = rows.select("row", *(column.alias(f"result_{name}") for name, column in results.items()))
-    columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}
-    return both.select(*(columns | {name: F.col(f"result_{name}").alias(name) for name in results}).values())
+    own = [name.removeprefix(_BOX) for name in rows.columns if name.startswith(_BOX)]
+    named = [*((name, from_box(name)) for name in own), *((name, F.col(name)) for name in names), *computed.items()]
+    final_names, columns = zip(*{name.lower(): (name, column) for name, column in named}.values())
+    # Naming comes last: within one select, a lambda could take a caller's column for a working one.
+    return rows.select(*columns).toDF(*final_names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.errors import JobError
 from millrace.functions.draws import draw
-from millrace.llm.columns import boxed, let, unboxed, word_count
+from millrace.llm.columns import boxed, from_box, let, unboxed, word_count
 from millrace.llm.running_totals import RunningTotals
 from millrace.operators.numbering import with_dense_key
 from millrace.sources.scratch import materialize
@@ -118,5 +118,5 @@ def schedule_documents(
 
 def in_training_order(scheduled: DataFrame) -> DataFrame:
     """One row for each time that a document is taken, with its `epoch` from 0, range-sorted by its `position`."""
-    readings = boxed(scheduled).select("row", F.posexplode("row.positions").alias("epoch", "position"))
+    readings = boxed(scheduled).select("*", F.posexplode(from_box("positions")).alias("epoch", "position"))
     return unboxed(readings, "epoch", "position").drop("positions").orderBy("position", "source")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import WHITE_SPACE, boxed, document_key, let, unboxed
+from millrace.llm.columns import WHITE_SPACE, boxed, document_key, from_box, let, unboxed
 from millrace.operators.joins import with_repeat_totals
 from millrace.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     if window_lines < 1:
         raise ValueError("a window needs at least one line")
     marked = boxed(docs, key=document_key()).join(_repeated_spans(docs, window_lines), "key", "left")
-    text, spans = F.col("row.text"), F.col("removed")
+    text, spans = from_box("text"), F.col("removed")
     removed = F.coalesce(spans, F.array())
     return unboxed(
         marked,

@@ -16,8 +16,8 @@ SYLLABLES = "ba be bi bo ka ke ki ko la le li lo ma me mi mo na ne ni no ra re r
 FUNCTION_WORDS = "a an of to in".split()
 
 # Names that the operators use for their own work or results, and one that needs quoting.
-CLASHING_NAMES = """row key digest size shard slot range place found group band draw amount before score spans target
-    positions position removed keep_id document id strength kept rank length Offset odd.name""".split()
+CLASHING_NAMES = """boxed_key key digest size shard slot range place found group band draw amount before score spans
+    target positions position removed keep_id document id strength kept rank length Offset odd.name""".split()
 
 
 def words_of(text: str | None) -> list[str]:

@@ -7,8 +7,9 @@ import pytest
 from millrace.errors import JobError
 from millrace.llm.curriculum import STEADY, cyclic_curriculum, in_training_order, schedule_documents
 from millrace.session import SHUFFLE_WIDTH, using_settings
+from millrace.sources.scratch import materialize
 from tests.llm.corpus import assert_passes_columns_through, documents, odd_documents, odd_rows, words_of
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 
 def sources(spark, documents_per_source, words=10):
@@ -76,6 +77,14 @@ def test_odd_rows_are_mixed_alike_on_any_cluster(spark):
     assert again == rows_of(scheduled, "doc_id", "positions")
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_texts_are_not_shuffled_if_only_the_schedule_is_wanted(spark):
+    docs = materialize(sources(spark, {"a": 3}))
+    plan = physical_plan(schedule_documents(docs, curriculum(spark, ("a", 1.0, STEADY))).drop("text"))
+    shuffles = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert shuffles and not any("text#" in step for step in shuffles)
+
+
 @pytest.mark.parametrize("entries", [[(-1.0, STEADY)], [(1.0, [0.0, 0.0])], [(1.0, [1.0, None])], [(1.0, STEADY)] * 2])
 def test_a_faulty_curriculum_names_its_source(spark, entries):
     with pytest.raises(JobError, match="'a'"):

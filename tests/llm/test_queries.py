@@ -34,7 +34,7 @@ def test_shards_are_even_and_no_text_is_shuffled_to_place_them(spark, sample_dir
     assert np.abs(sizes - sizes.mean()).max() <= largest.max()
     plan = physical_plan(result)
     assert "Python" not in plan
-    assert not any("row#" in step or "text#" in step for step in plan.split("\n\n") if ") Exchange\n" in step)
+    assert not any("text#" in step for step in plan.split("\n\n") if ") Exchange\n" in step)
 
 
 def test_rule_verdicts(spark, sample_dir):
