@@ -52,7 +52,9 @@ def _without(lines: Column, spans: Column) -> Column:
 
 def _repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     """For the `key` of each document that repeats an earlier window, the `removed` spans of lines."""
-    windows = docs.select(document_key().alias("key"), F.inline(_windows(F.col("text"), width)))
+    # Selected beside the windows, the key would hash the whole text again for each of them.
+    keyed = docs.select(document_key().alias("key"), "text")
+    windows = keyed.select("key", F.inline(_windows(F.col("text"), width)))
     occurrences = materialize(windows.select("digest", F.struct("key", "span").alias("place")))
     repeated = with_repeat_totals(occurrences, "digest", "min(place) AS earliest", spread_by="place")
     later = repeated.where("place > earliest").select("place.*")
