@@ -82,7 +82,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         F.expr("if(abs(double(score)) < double('inf'), double(score), 0D) AS total"),
     )
     levels = _climb(links)
-    leaves = union_all(levels).where("above IS NULL").join(links.selectExpr("above AS node").distinct(), "node", "anti")
+    replies = links.groupBy(F.col("above").alias("node")).count()
+    # Spark would repeat an anti join for every level of the union.
+    leaves = union_all(levels).where("above IS NULL").join(replies, "node", "left").where("count IS NULL")
     paths = leaves.selectExpr("node.conv_id", "node", "n_turns", "total / n_turns AS score")
     chosen = top_per_key(paths, ["conv_id"], [F.desc("score"), F.desc("n_turns"), "node"], branches)
     turns = _unfold(chosen.selectExpr("position AS branch", "score", "node"), levels)
