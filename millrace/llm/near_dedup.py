@@ -6,6 +6,7 @@ No table of all pairs of a bucket is ever made. The work is done in three steps,
 2. Every member of a bucket is compared with the bucket's first member. That settles a group of near copies, however
    large, in linear time.
 3. Where a bucket still holds several components, the members outside its largest one are compared with all members.
+   If they are many, as when texts share boilerplate, a count of shingles first rules out those that cannot link.
 
 Comparisons run in *tiles* of bounded size, in which some documents ask and others answer. A tile is screened on the
 sketches alone; texts are fetched only for the documents that pass, and it returns fewer links than it has rows.
@@ -89,11 +90,47 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     rest = rest.selectExpr("bucket AS group", "doc_id", "n_shingles", "coalesce(component, doc_id) AS component")
     rest = materialize(rest)
     parts = rest.groupBy("group", "component").count().groupBy("group")
-    mixed = parts.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    unsettled = join_dimension(rest, materialize(mixed), "group", spread_by="doc_id")
+    mixed = parts.agg(F.max_by("component", "count").alias("largest"), F.expr("sum(count) - max(count) AS askers"))
+    unsettled = join_dimension(rest, materialize(mixed.where("askers > 0")), "group", spread_by="doc_id")
     return materialize(unsettled.withColumn("asker", F.col("component") != F.col("largest")))
 
 
+def _own_shingles(texts: DataFrame, scheme: SketchScheme) -> DataFrame:
+    """Per `component`, `n_own`: the number of shingles, if any, that are in all its texts and in no other text."""
+    shingled = with_text_columns(texts, scheme.shingles, {"shingles": "array<long>"})
+    held = shingled.select("component", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    holders = held.agg(F.min("component").alias("lowest"), F.max("component").alias("highest"), F.expr("count(*) AS n"))
+    own = holders.where("lowest = highest").groupBy(F.col("lowest").alias("component"), "n")
+    whole = texts.groupBy("component").agg(F.expr("count(*) AS n"))
+    return own.agg(F.expr("count(*) AS n_own")).join(whole, ["component", "n"]).drop("n")
+
+
+def thin_crowds(members: DataFrame, texts: DataFrame, scheme: SketchScheme, most_askers: int) -> DataFrame:
+    """Spare the groups with more than `most_askers` those comparisons that provably find no link.
+
+    At a similarity of t, both ends of a link share at least t of their shingles, and the smaller end 2t / (1 + t).
+    A text with too many shingles of its own for the first bound leaves its group. Those that meet the second bound
+    reach every link, so they ask in the place of the present askers wherever they are fewer.
+    """
+    crowded = F.col("askers") > most_askers
+    crowd = members.where(crowded)
+    if crowd.isEmpty():
+        return members
+    documents = materialize(crowd.select("doc_id", "component").distinct())
+    own = materialize(_own_shingles(texts.join(documents, "doc_id"), scheme))
+    counted = join_dimension(crowd, own, "component", spread_by="doc_id", how="left").fillna(0, "n_own")
+
+    top, bottom = scheme.similarity.as_integer_ratio()
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.col("n_own")
+    hopeful = counted.where(shared * bottom >= size * top)
+    hopeful = materialize(hopeful.withColumn("close", shared * (top + bottom) >= size * 2 * top))
+    tallies = hopeful.groupBy("group").agg(F.count_if("close").alias("n_close"), F.count_if("asker").alias("n_asking"))
+    undecided = materialize(tallies.where("n_close > 0 AND n_asking > 0"))
+    rest = join_dimension(hopeful, undecided, "group", spread_by="doc_id")
+    rest = rest.withColumn("asker", F.expr("if(n_close < n_asking, close, asker)"))
+    return members.where(~crowded).union(rest.select(*members.columns))
+
+
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, miss_rate: float = 1e-5, tile_side: int = 500
 ) -> DataFrame:
@@ -103,7 +140,7 @@ def find_near_duplicates(
     least `similarity`; a tie links. A text of fewer words is one shingle. The bands and the sketches each overlook
     a pair of just that similarity with a probability of at most `miss_rate`, and closer pairs far more rarely.
     Nothing is capped: `tile_side`, about the documents along one side of a tile, only bounds the memory of a task.
-    The one quadratic cost is comparing sketches in a bucket full of documents that are alike but not linked.
+    The one quadratic cost is comparing sketches in a bucket full of unlinked texts with hardly a shingle of their own.
 
     A null text or one without words links with nothing, and so does a row with a null id, whose component is null;
     all of these are kept. Rows that share an id, repeated rows included, are one document with one answer. Other
@@ -121,7 +158,8 @@ def find_near_duplicates(
     texts = materialize(_texts_of(docs, members.select("doc_id").distinct()))
 
     settled = connected_components(_links(_tiles(_around_pivots(members), tile_side), originals, texts, scheme))
-    remaining = _links(_tiles(_unsettled(members, settled), tile_side), originals, texts, scheme)
+    unsettled = thin_crowds(_unsettled(members, settled), texts, scheme, most_askers=tile_side)
+    remaining = _links(_tiles(unsettled, tile_side), originals, texts, scheme)
     components = connected_components(settled.union(remaining).union(copies.select("doc_id", "original")))
 
     component = F.coalesce("component", "doc_id")

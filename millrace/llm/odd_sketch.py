@@ -118,6 +118,11 @@ class SketchScheme:
             "sketch": pa.array(_odd_sketches(samples), pa.binary()),
         }
 
+    def shingles(self, texts: pa.Array) -> Columns:
+        """The full set of every text, as the list `shingles`."""
+        hashes, sizes = shingle_sets(texts, self.shingle_words)
+        return {"shingles": list_array(hashes.view(np.int64), sizes)}
+
     def plausible_pairs(self, tile: pa.Table) -> np.ndarray:
         """Marks, by their sketches, where a row that `asks` may link with one of another `component` that `answers`."""
         asks, answers, components = (tile[name].to_numpy() for name in ("asks", "answers", "component"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from millrace.llm.components import connected_components
-from millrace.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from millrace.llm.near_dedup import drop_near_duplicates, find_near_duplicates, thin_crowds
 from millrace.llm.odd_sketch import SAMPLES, SKETCH_BITS, SketchScheme, differing_bits
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -48,6 +48,18 @@ def counted(start, end):
     return " ".join(f"w{number}" for number in range(start, end))
 
 
+def groups_by_all_pairs(texts, width, percent):
+    sets = [shingles(text, width) for text in texts]
+    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(sets)), 2))
+    links = [(a, b) for a, b, both in overlaps if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
+    labels = smallest_reachable(len(texts), links)
+    return [(doc, len(sets[doc]), label, doc == label) for doc, label in enumerate(labels)]
+
+
+def with_boilerplate(number, own_words):
+    return f"{counted(0, 80)} {counted(100 * (number + 1), 100 * (number + 1) + own_words)}"
+
+
 @pytest.mark.parametrize(("width", "percent", "tile_side"), [(3, 85, 500), (5, 80, 12)], ids=["whole", "tiled"])
 @pytest.mark.usefixtures("no_broadcast")
 def test_groups_chains_and_borderline_pairs_equal_all_pairs(spark, width, percent, tile_side):
@@ -59,12 +71,37 @@ def test_groups_chains_and_borderline_pairs_equal_all_pairs(spark, width, percen
     texts = crowd + chain + borderline + others + ODD_TEXTS * 2
     random.Random(0).shuffle(texts)
 
-    sets = [shingles(text, width) for text in texts]
-    overlaps = ((a, b, len(sets[a] & sets[b])) for a, b in itertools.combinations(range(len(sets)), 2))
-    links = [(a, b) for a, b, both in overlaps if both and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both)]
-    labels = smallest_reachable(len(texts), links)
     found = find_near_duplicates(numbered(spark, texts), width, percent / 100, tile_side=tile_side)
-    assert rows_of(found) == [(doc, len(sets[doc]), label, doc == label) for doc, label in enumerate(labels)]
+    assert rows_of(found) == groups_by_all_pairs(texts, width, percent)
+
+
+def test_links_hidden_in_a_crowd_of_boilerplate_equal_all_pairs(spark):
+    texts = [with_boilerplate(number, 30 - number // 8) for number in range(160)]
+    texts += [f"{texts[5]} appended", counted(0, 80)]
+    found = find_near_duplicates(numbered(spark, texts), tile_side=8)
+    assert rows_of(found) == groups_by_all_pairs(texts, 5, 80)
+
+
+def test_a_crowd_keeps_only_the_members_and_askers_that_a_link_needs(spark):
+    # At 0.8, beside 80 shared words: 20 of its own still let a text link, and 10 let it be the smaller end.
+    own_words = {0: 21, 1: 20, 2: 11, 3: 10, 4: 40}
+    components = {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
+    texts = [(doc, with_boilerplate(first, own_words[first])) for doc, first in components.items()]
+    groups = {"mixed": range(6), "hopeless": [0, 1, 2], "small": [0, 4]}
+    members = [
+        (group, doc, 80 + own_words[components[doc]], components[doc], len(docs), True)
+        for group, docs in groups.items()
+        for doc in docs
+    ]
+    kinds = dict(group="string", doc_id="long", n_shingles="long", component="long", askers="long", asker="boolean")
+    thinned = thin_crowds(
+        frame(spark, members, **kinds),
+        frame(spark, texts, doc_id="long", text="string"),
+        SketchScheme.tuned(1, 0.8, miss_rate=1e-5),
+        most_askers=2,
+    )
+    mixed = [("mixed", 1, False), ("mixed", 2, False), ("mixed", 3, True)]
+    assert rows_of(thinned, "group", "doc_id", "asker") == [*mixed, ("small", 0, True), ("small", 4, True)]
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.9, 0.98])
