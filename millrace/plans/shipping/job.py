@@ -14,6 +14,7 @@ from millrace.plans.shipping.reports import write_reports
 from millrace.plans.shipping.star import load_star, shipping_warehouse
 from millrace.session import run_together
 from millrace.sources.scratch import scratch_folder, scratch_scope
+from millrace.sources.text_records import steady_blocks
 from millrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -58,7 +59,7 @@ def run_shipping_warehouse(
     Every table is a function of the sources alone, so a rerun, also after a stop, gives the same tables.
     `number_lines` is for a CSV export without the columns `linha` and `lote`.
     """
-    with stage("read"):
+    with stage("read"), steady_blocks(spark):
         landing = scratch_folder(spark, "landing")
         shipments, customers = run_together(
             spark,

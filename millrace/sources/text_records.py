@@ -9,6 +9,7 @@ to block and then within each, shows which pieces belong together; only those ar
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -120,6 +121,15 @@ def _require_content(listed: list[str], files: DataFrame) -> None:
         raise SourceError(f"{min(file for file in listed if unquote(urlparse(file).path) not in read)} is empty")
 
 
+def steady_blocks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this context every pass cuts the files alike, also if executors come or go in between.
+
+    It holds for the whole session, so reads that run side by side need one around them all.
+    """
+    least_blocks = spark.conf.get(_LEAST_BLOCKS, None) or spark.sparkContext.defaultParallelism
+    return using_settings(spark, {_LEAST_BLOCKS: least_blocks})
+
+
 def read_records(
     spark: SparkSession,
     path: str,
@@ -133,9 +143,7 @@ def read_records(
     and the `number` of their first piece from 1, and the files, with `file`, `file_size`, the `opening` piece, and
     the number of `pieces` and their `bytes`. A byte order mark is dropped, and an empty file is an error.
     """
-    # All passes must cut the files alike, also if executors come or go in between.
-    least_blocks = spark.conf.get(_LEAST_BLOCKS, None) or spark.sparkContext.defaultParallelism
-    with using_settings(spark, {_LEAST_BLOCKS: least_blocks}):
+    with steady_blocks(spark):
         pieces = spark.read.text(path, lineSep=separator).selectExpr(
             "value AS text",
             "_metadata.file_path AS file",

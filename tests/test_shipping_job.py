@@ -69,6 +69,21 @@ def test_a_rerun_after_a_stop_leaves_the_expected_star(spark, paths, monkeypatch
     assert rows_of(dates, "sk_tempo") == [(20260105,), (20260201,), (None,)]
 
 
+def test_the_reader_that_ends_first_leaves_the_blocks_of_the_other_fixed(spark, paths, monkeypatch):
+    def least_blocks():
+        return spark.conf.get("spark.sql.files.minPartitionNum", None)
+
+    def stop_after_the_first(_, first, *others):
+        first()
+        assert least_blocks() is not None
+        raise ZeroDivisionError
+
+    monkeypatch.setattr("millrace.plans.shipping.job.run_together", stop_after_the_first)
+    with pytest.raises(ZeroDivisionError):
+        run_shipping_warehouse(spark, *paths)
+    assert least_blocks() is None
+
+
 def test_a_repeated_customer_stops_the_job_before_any_write(spark, paths, tmp_path, caplog):
     (tmp_path / "crm.json").write_text(json.dumps(CUSTOMERS * 2))
     assert from_command_line(paths) == 1
