@@ -35,9 +35,14 @@ def freight_per_state(shipments: DataFrame, customers: DataFrame, key: str) -> D
 
 
 def with_month_share(counts: DataFrame) -> DataFrame:
-    """Add to counts per `mes` and status their `percentual` of the month."""
-    totalled = counts.selectExpr("*", "sum(quantidade_envios) OVER (PARTITION BY mes) AS _month_total")
-    return totalled.withColumn("percentual", percentage("quantidade_envios", "_month_total")).drop("_month_total")
+    """Add to counts per `mes` and status their `percentual` of the month.
+
+    Statuses are free text, so those of one month may be too many for a task. The totals are broadcast instead:
+    four-digit years have 120,000 months.
+    """
+    totals = counts.groupBy(F.col("mes").alias("_month")).agg(F.expr("sum(quantidade_envios) AS _month_total"))
+    totalled = counts.join(F.broadcast(totals), F.expr("mes <=> _month"))
+    return totalled.select(*counts.columns, percentage("quantidade_envios", "_month_total").alias("percentual"))
 
 
 def status_shares(dated_counts: DataFrame) -> DataFrame:
