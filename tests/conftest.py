@@ -71,3 +71,9 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Fit every forest with the learner for many rows."""
+    monkeypatch.setattr("millrace.operators.forest._MOST_SPARK_ML_ROWS", 0)

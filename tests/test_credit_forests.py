@@ -109,3 +109,8 @@ def test_a_train_side_without_defaults_stops_the_job(spark, tmp_path):
     applications = write_table(tmp_path, "propostas_credito", [(n, 2000.0, 500, 1, int(n == 0)) for n in range(20)])
     with pytest.raises(ModelError, match="train side .* no rows of class 1"):
         run_credit_default(spark, applications, str(tmp_path / "out"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_both_remedies_raise_the_recall_of_forests_grown_from_histograms(spark, sample_dir, tmp_path):
+    test_both_remedies_raise_the_recall(spark, sample_dir, tmp_path)
