@@ -120,3 +120,8 @@ def test_both_remedies_raise_the_recall_of_forests_grown_from_histograms(spark,
 def test_a_forest_grown_from_histograms_ranks_well_and_keeps_the_default_rate(spark, odd_dir, tmp_path):
     test_the_forest_ranks_held_out_applications_nearly_as_well_as_the_true_formula(spark, odd_dir)
     test_two_profiles_of_unequal_size_keep_the_mean_default_rate(spark, tmp_path)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_constant_feature_has_no_importance_in_a_forest_grown_from_histograms(spark, tmp_path):
+    test_a_constant_feature_has_no_importance(spark, tmp_path)
