@@ -50,7 +50,7 @@ class ReadingHistory:
     def add(self, batch: int, arrivals: DataFrame) -> None:
         self._hours.add(batch, _with_week(WEEK.summarize(arrivals)))
         dated = arrivals.withColumns({"hour": WEEK.bucket(), "day": floor_division(WEEK.bucket(), _HOURS_PER_DAY)})
-        self.readings.add(batch, dated.repartitionByRange("hour", "leitura_id").sortWithinPartitions("day", "hour"))
+        self.readings.add(batch, dated.sortWithinPartitions("day", "hour"))
 
 
 def _feature_table(spark: SparkSession, output: str) -> IncrementalTable:
