@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,26 +11,51 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.pooling import PART_SCHEMA, part_of, pooled
 from millrace.plans.compressor.features import INPUT_NAMES_SQL, WEEK
 from millrace.plans.compressor.readings import pack_inputs
+from millrace.session import SHUFFLE_WIDTH, shuffle_width, using_settings
 from millrace.sources.incremental import IncrementalTable
+from millrace.sources.scratch import materialize
 from millrace.streaming.runner import DEFAULT_OPTIONS, StreamOptions, distinct_readings, start_batches
 
 _WINDOW = {"compressor_id": "bigint", "first_day": "date", "slot": "int"}
 _DAYS = WEEK.span.days
 
+# A task holds all its groups in memory, so the number of tasks follows the data and not the stream's fixed width.
+_GROUPS_PER_TASK = 250_000
+_READINGS_PER_TASK = 50_000
+
 
 def _one_row_per_window(parts: DataFrame) -> DataFrame:
     return parts.groupBy(*_WINDOW).agg(F.expr("sum(readings) AS readings"), *pooled())
 
 
+def _merged(stored: DataFrame) -> DataFrame:
+    """One row per window of several segments. Each holds a window once, so nothing is summed before the shuffle."""
+    tasks = max(shuffle_width(stored.sparkSession), math.ceil(stored.count() / _GROUPS_PER_TASK))
+    return _one_row_per_window(stored.repartition(tasks, *_WINDOW))
+
+
 def _table(spark: SparkSession, output: str) -> IncrementalTable:
     schema = {**_WINDOW, "readings": "bigint", **PART_SCHEMA}
-    return IncrementalTable(spark, f"{output}/windows", schema, merge=_one_row_per_window)
+    return IncrementalTable(spark, f"{output}/windows", schema, merge=_merged)
+
+
+def _task_count(readings: DataFrame) -> int:
+    """Enough tasks for the dated readings of a batch, and for the windows that they fall in."""
+    in_windows = readings.selectExpr("compressor_id", "day", f"explode(sequence(0, {_DAYS - 1})) AS days_back")
+    size, windows = in_windows.selectExpr(
+        "count_if(days_back = 0)", "approx_count_distinct(xxhash64(compressor_id, date_sub(day, days_back)))"
+    ).first()
+    needed = max(size / _READINGS_PER_TASK, windows * WEEK.inputs / _GROUPS_PER_TASK)
+    return max(shuffle_width(readings.sparkSession), math.ceil(needed))
 
 
 def _changed_windows(readings: DataFrame) -> DataFrame:
-    """What packed readings add to each window. They are summed by day first, and only the days are copied."""
+    """What dated readings add to each window. They are summed by day first, and only the days are copied.
+
+    Ranges bring the readings of a compressor's day together, yet spread a crowded day over several tasks.
+    """
     return _one_row_per_window(
-        readings.selectExpr("compressor_id", "date(horario_leitura) AS day", "input_values")
+        readings.repartitionByRange("compressor_id", "day", "leitura_id")
         .selectExpr("compressor_id", "day", "posexplode(input_values) AS (slot, value)")
         .groupBy("compressor_id", "day", "slot")
         .agg(F.expr("count(*) AS readings"), *part_of("value"))
@@ -47,8 +74,16 @@ def start_weekly_windows(
     itself; a streaming aggregation would hold every window of all time in its state as well.
     """
     table = _table(spark, output)
+
+    def update(rows: DataFrame, batch: int) -> None:
+        arrivals = materialize(rows)
+        # The batch has the stream's own copy of the session, so no other job sees this width.
+        with using_settings(arrivals.sparkSession, {SHUFFLE_WIDTH: _task_count(arrivals)}):
+            table.add(batch, _changed_windows(arrivals))
+
     readings = pack_inputs(distinct_readings(spark, source, options))
-    return start_batches(readings, lambda rows, batch: table.add(batch, _changed_windows(rows)), table, output, options)
+    dated = readings.selectExpr("leitura_id", "compressor_id", "date(horario_leitura) AS day", "input_values")
+    return start_batches(dated, update, table, output, options)
 
 
 def weekly_windows(spark: SparkSession, output: str) -> DataFrame:
