@@ -4,6 +4,7 @@ from contextlib import ExitStack
 
 from millrace.plans.compressor import readings
 from millrace.session import COMPILABLE_CODE, compilable_code, using_settings
+from tests.support import physical_plan
 
 ((LIMIT, COMPILABLE),) = COMPILABLE_CODE.items()
 
@@ -21,3 +22,10 @@ def test_readings_are_scanned_with_compilable_code_in_any_session(spark, odd_dir
     monkeypatch.setattr(readings, "materialize", lambda rows: spark.conf.get(LIMIT))
     with using_settings(spark, {LIMIT: "65535"}):
         assert readings.read_readings(spark, f"{odd_dir}/leituras_compressor.parquet") == COMPILABLE
+
+
+def test_only_the_wide_scan_of_readings_runs_without_fused_stages(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(readings, "materialize", physical_plan)
+    with using_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert "codegen id" not in readings.read_readings(spark, f"{odd_dir}/leituras_compressor.parquet")
+        assert "codegen id" in physical_plan(spark.range(3).where("id > 1"))
